@@ -164,3 +164,26 @@ def tap_quarantine_job(spark: SparkSession, base_dir: str, out_dir: str | None =
     """Every rejected tap row with the first rule it fails."""
     df = taps_src.tap_quarantine(classified_taps(spark, base_dir))
     return maybe_write(spark, df, out_dir, "tap_quarantine")
+
+
+def approx_hourly_percentiles_job(spark: SparkSession, base_dir: str,
+                                  accuracy: int = 10_000) -> DataFrame:
+    """Typical and peak cell crowding per hour of day: approximate 50th, 90th
+    and 99th percentiles of the cell-day ping counts, with the exact count."""
+    dens = fl.cell_density(grid_pings(spark, base_dir))
+    q = F.percentile_approx("pings", [0.5, 0.9, 0.99], accuracy)
+    return dens.groupBy("hour").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
+        "hour", "n", F.col("_q")[0].cast("long").alias("p50"),
+        F.col("_q")[1].cast("long").alias("p90"), F.col("_q")[2].cast("long").alias("p99"))
+
+
+def approx_top_stations_job(spark: SparkSession, base_dir: str, share: float = 0.01
+                            ) -> DataFrame:
+    """Daily heavy-hitter stations: every station taking at least ``share`` of
+    a day's valid taps.  Counts are exact: a per-(day, station) partial
+    aggregate is as cheap as a sketch here, since stations are few."""
+    valid = taps_src.valid_taps(read_table(spark, base_dir, "card_taps"))
+    per = valid.groupBy("day", "station").agg(F.count(F.lit(1)).alias("taps"))
+    tot = per.groupBy("day").agg(F.sum("taps").alias("_t"))
+    return per.join(tot, "day").where(
+        F.col("taps") >= F.lit(float(share)) * F.col("_t")).select("day", "station", "taps")

@@ -94,6 +94,8 @@ def spread(df: DataFrame) -> DataFrame:
     are; a small file read as one or two splits would otherwise leave most
     cores idle during row-multiplying steps such as exploding hour slots.
     """
+    if df.isStreaming:
+        return df
     sc = df.sparkSession.sparkContext
     target = sc.defaultParallelism
     if df.rdd.getNumPartitions() < target:
