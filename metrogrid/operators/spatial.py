@@ -278,7 +278,7 @@ def knn_join(queries: DataFrame, entries: DataFrame, k: int, qx: str = "lon",
     the search stops by the data's extent.  ``k < 1`` gives no rows.
     """
     spark = queries.sparkSession
-    q = queries.select(qx, qy).where(_finite(F.col(qx), F.col(qy))).distinct()
+    q = cut_lineage(queries.select(qx, qy).where(_finite(F.col(qx), F.col(qy))).distinct())
     e = entries.select(F.col(ex).alias("_ex"), F.col(ey).alias("_ey"),
                        F.col(eid).alias("_eid")).where(_finite(F.col("_ex"), F.col("_ey")))
     schema_cols = [qx, qy, "rank", eid, "distance"]
@@ -305,7 +305,7 @@ def knn_join(queries: DataFrame, entries: DataFrame, k: int, qx: str = "lon",
                          "_ty": F.floor(F.col("_ey") / t)})
     e_t = bounded_broadcast(e_t)
     need = min(k, n_e)
-    pending = cut_lineage(q)
+    pending = q
     done = []
     reach = 1
     full = span / side + 2
