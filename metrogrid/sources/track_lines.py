@@ -53,21 +53,23 @@ def parse_track_lines(lines: DataFrame, offset: int = 0,
     with an extra first column.
     """
     s = F.replace(F.col(line_col), F.lit('"'), F.lit(""))
-    split = spread(lines).select(
-        F.col(line_col).alias("line"),
-        s.contains(HEADER_MARKER).alias("_hdr"),
-        F.split(s, ",", -1).alias("_all"),
-        F.split(F.regexp_replace(s, _VALID_TOKEN_RE, ""), ",", -1).alias("_inv"),
-    )
-    f = F.col("_all")
-    day = parse_day_text(F.get(f, offset))
-    device = F.get(f, offset + 1)
+    split = spread(lines).select(F.col(line_col).alias("line"), s.alias("_s"))
+    text = F.col("_s")
+    # The line rules read the first two fields with plain string functions,
+    # so a filter on them never has to split the whole line.
+    first = F.substring_index(text, ",", offset + 1)
+    f0 = F.substring_index(first, ",", -1)
+    f1 = F.substring_index(F.substring_index(text, ",", offset + 2), ",", -1)
+    n_commas = F.length(text) - F.length(F.replace(text, F.lit(","), F.lit("")))
+    day = parse_day_text(f0)
     reason = (
-        F.when(F.col("_hdr"), F.lit("header"))
-        .when(F.size(f) < offset + 2, F.lit("short"))
+        F.when(text.contains(HEADER_MARKER), F.lit("header"))
+        .when(n_commas < offset + 1, F.lit("short"))
         .when(day.isNull(), F.lit("bad_date"))
-        .when(device == F.lit(""), F.lit("no_device"))
+        .when(f1 == F.lit(""), F.lit("no_device"))
     )
+    f = F.split(text, ",", -1)
+    inv = F.split(F.regexp_replace(text, _VALID_TOKEN_RE, ""), ",", -1)
 
     def tail(c):
         if offset == 0:
@@ -76,8 +78,8 @@ def parse_track_lines(lines: DataFrame, offset: int = 0,
 
     return split.select(
         "line", reason.alias("reason"), day.alias("day"),
-        device.alias("device_id"), tail(f).alias("fields"),
-        tail(F.col("_inv")).alias("invalid"),
+        F.when(n_commas >= offset + 1, f1).alias("device_id"), tail(f).alias("fields"),
+        tail(inv).alias("invalid"),
     )
 
 
