@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from metrogrid.operators import flows as fl
 from metrogrid.plans.common import (classified_taps, grid_pings, maybe_write,
                                     parsed_tracks, segment_lookup, transitions)
-from metrogrid.runtime import output_dir
+from metrogrid.runtime import cut_lineage, output_dir
 from metrogrid.sources import card_taps as taps_src
 from metrogrid.sources.stores import jdbc_read as read_jdbc
 from metrogrid.sources.stores import jdbc_write, write_csv_lines
@@ -125,8 +125,10 @@ def cell_net_flows_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def crowd_alerts_job(spark: SparkSession, base_dir: str, ratio: float = 1.5) -> DataFrame:
     """Cells and hours where scaled residents exceed the hourly baseline by
     ``ratio``."""
-    flows = fl.od_flows(transitions(spark, base_dir),
-                        read_table(spark, base_dir, "day_factors"))
+    # The flow table feeds both sides; it is far smaller than the raw lines,
+    # so it is materialised once instead of being recomputed for each.
+    flows = cut_lineage(fl.od_flows(transitions(spark, base_dir),
+                                    read_table(spark, base_dir, "day_factors")))
     return fl.crowd_alerts(flows, fl.hourly_baseline(flows), ratio)
 
 

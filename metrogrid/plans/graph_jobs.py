@@ -19,17 +19,22 @@ from metrogrid.sources.track_lines import in_grid_pings
 
 
 def flow_graph(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    """``vertices(id, pings)`` over all cells and ``edges(src, dst, weight)``."""
+    """``vertices(id, pings)`` over all cells and ``edges(src, dst, weight)``.
+
+    Both come from one aggregate of in-grid pings by (cell, next cell), at
+    most 456 x 457 rows, which is checkpointed so the raw lines are read once.
+    """
     pings = in_grid_pings(parsed_tracks(spark, base_dir))
-    totals = pings.groupBy(F.col("cell").alias("id")).agg(
-        F.count(F.lit(1)).alias("pings"))
+    pairs = cut_lineage(pings.groupBy("cell", "next_cell").agg(
+        F.count(F.lit(1)).alias("n")))
+    totals = pairs.groupBy(F.col("cell").alias("id")).agg(F.sum("n").alias("pings"))
     cells = spark.range(1, CITY_GRID.n_cells + 1).select(F.col("id").cast("int").alias("id"))
     vertices = cells.join(totals, "id", "left").select(
         "id", F.coalesce("pings", F.lit(0)).cast("long").alias("pings"))
-    edges = pings.where(
+    edges = pairs.where(
         (F.col("next_cell") != F.col("cell")) & (F.col("next_cell") != F.lit(-1))
-    ).groupBy(F.col("cell").alias("src"), F.col("next_cell").alias("dst")).agg(
-        F.count(F.lit(1)).alias("weight"))
+    ).select(F.col("cell").alias("src"), F.col("next_cell").alias("dst"),
+             F.col("n").cast("long").alias("weight"))
     return vertices, edges
 
 
