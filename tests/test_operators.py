@@ -14,7 +14,7 @@ from metrogrid.operators.flows import hourly_baseline, od_flows
 
 
 def brute_dbscan(pts, eps, minp, metric, borders_noise=False):
-    """Reference labelling by direct pairwise comparison."""
+    """Expected labelling by direct pairwise comparison."""
     def d(a, b):
         dx, dy = abs(a[0] - b[0]), abs(a[1] - b[1])
         return math.hypot(dx, dy) if metric == "euclidean" else dx + dy
