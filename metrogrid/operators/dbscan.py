@@ -97,6 +97,31 @@ def _rect_rect_max(di: Column, dj: Column, g: float, metric: str) -> Column:
     return _metric((F.abs(di) + 1) * g + m, (F.abs(dj) + 1) * g + m, metric)
 
 
+def _cell_offsets(s: float, eps: float, metric: str) -> list[tuple[int, int]]:
+    """Cell offsets that may hold a point within ``eps`` of a point of cell 0."""
+    reach = int(math.ceil(eps / s)) + 1
+    out = []
+    for a in range(-reach, reach + 1):
+        for b in range(-reach, reach + 1):
+            if _metric_num(max(0, abs(a) - 1) * s, max(0, abs(b) - 1) * s, metric) \
+                    <= eps * (1 + 1e-9):
+                out.append((a, b))
+    return out
+
+
+def _near_cells(cells: DataFrame, offsets: list[tuple[int, int]], value: str | None
+                ) -> DataFrame:
+    """For every cell within reach of a listed cell: the sum of ``value`` over
+    the listed cells near it (or just the cell, when ``value`` is None)."""
+    arr = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in offsets])
+    ex = cells.withColumn("_o", F.explode(arr)).select(
+        (F.col("ci") + F.col("_o.a")).alias("ci"), (F.col("cj") + F.col("_o.b")).alias("cj"),
+        *([F.col(value)] if value else []))
+    if value is None:
+        return ex.distinct()
+    return ex.groupBy("ci", "cj").agg(F.sum(value).alias("upper"))
+
+
 def _node(ci: Column, cj: Column) -> Column:
     """A long id for cell (ci, cj); ordered like (ci, cj)."""
     return (ci + F.lit(1 << 30)) * F.lit(1 << 31) + (cj + F.lit(1 << 30))
@@ -125,12 +150,16 @@ def dbscan_2d(points: DataFrame, eps: float, min_points: int, x: str = "x",
     pos = pos.withColumns({"ci": F.floor(F.col("i") / _SUB), "cj": F.floor(F.col("j") / _SUB)})
     pos = cut_lineage(pos.withColumn("node", _node(F.col("ci"), F.col("cj"))))
 
-    cell_w = pos.groupBy("node").agg(F.sum("w").alias("cw"))
+    cell_offs = _cell_offsets(s, eps, metric)
+    cell_w = cut_lineage(pos.groupBy("node", "ci", "cj").agg(F.sum("w").alias("cw")))
     sub_w = cut_lineage(pos.groupBy("i", "j").agg(F.sum("w").alias("sw")))
-    pos = pos.join(cell_w, "node")
+    # Upper bound on any neighbour count: all points of the cells within reach.
+    upper = _near_cells(cell_w, cell_offs, "cw")
+    pos = pos.join(cell_w.select("node", "cw"), "node").join(upper, ["ci", "cj"], "left")
 
     # -- core points ------------------------------------------------------
-    sparse = pos.where(F.col("cw") < min_points).select("x", "y", "i", "j")
+    sparse = pos.where((F.col("cw") < min_points) & (F.col("upper") >= min_points)) \
+        .select("x", "y", "i", "j")
     probe = _explode(sparse, offs).join(
         sub_w.select(F.col("i").alias("ti"), F.col("j").alias("tj"), "sw"), ["ti", "tj"])
     dmin, dmax = _point_rect(F.col("x"), F.col("y"), F.col("ti"), F.col("tj"), g, metric)
@@ -192,7 +221,7 @@ def dbscan_2d(points: DataFrame, eps: float, min_points: int, x: str = "x",
 
     core_lab = labelled.where("core").join(node_cluster, "node").select(
         "x", "y", F.col("w").alias("points"), F.lit("core").alias("role"), "cluster_id")
-    noncore = labelled.where(~F.col("core")).select("x", "y", "w", "i", "j")
+    noncore = labelled.where(~F.col("core")).select("x", "y", "w", "i", "j", "ci", "cj")
     if borders_noise:
         rest = noncore.select("x", "y", F.col("w").alias("points"),
                               F.lit("noise").alias("role"),
@@ -201,7 +230,11 @@ def dbscan_2d(points: DataFrame, eps: float, min_points: int, x: str = "x",
     else:
         csub = core_sub.join(node_cluster, "node").select(
             F.col("i").alias("ti"), F.col("j").alias("tj"), "cluster_id")
-        probe = _explode(noncore.select("x", "y", "i", "j"), offs).join(csub, ["ti", "tj"])
+        # Only cells with a core cell in reach can hold border points.
+        core_cells = labelled.where("core").select("ci", "cj").distinct()
+        near_core = _near_cells(core_cells, cell_offs, None)
+        candidates = noncore.join(near_core, ["ci", "cj"], "left_semi")
+        probe = _explode(candidates.select("x", "y", "i", "j"), offs).join(csub, ["ti", "tj"])
         dmin, dmax = _point_rect(F.col("x"), F.col("y"), F.col("ti"), F.col("tj"), g, metric)
         probe = probe.withColumns({"_dmin": dmin, "_dmax": dmax})
         sure_b = probe.where(F.col("_dmax") <= eps).select("x", "y", "cluster_id")
