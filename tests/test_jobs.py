@@ -75,3 +75,15 @@ def test_graph_shares_sum_to_one(spark, small):
     s = graph_jobs.graph_map_attributes_job(spark, small).groupBy("src").agg(
         F.sum("share").alias("t"))
     assert s.where(F.abs(F.col("t") - 1.0) > 1e-9).count() == 0
+
+
+def test_card_linking_independent_of_group_split(spark, small):
+    from metrogrid.operators.trajectories import card_points
+    from metrogrid.plans.common import classified_taps
+    from metrogrid.sources.card_taps import geocoded_taps
+    g = geocoded_taps(classified_taps(spark, small))
+    a = card_points(g)
+    b = card_points(g, hot_rows=1).select(*a.columns)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    seqs = a.groupBy("card_id", "day").agg(F.max("seq").alias("m"), F.count("*").alias("n"))
+    assert seqs.where(F.col("m") != F.col("n")).count() == 0
