@@ -11,7 +11,7 @@ from metrogrid.sources.stores import write_table
 from metrogrid.sources.tables import read_table
 from metrogrid.sources.track_lines import (hourly_transitions, in_grid_pings,
                                            parse_track_lines)
-from metrogrid.operators.trajectories import card_points
+from metrogrid.operators.trajectories import card_points, hot_card_days
 
 
 def parsed_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -36,7 +36,9 @@ def classified_taps(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def linked_card_points(spark: SparkSession, base_dir: str) -> DataFrame:
-    return card_points(taps_src.geocoded_taps(classified_taps(spark, base_dir)))
+    hot = hot_card_days(read_table(spark, base_dir, "card_taps"))
+    return card_points(taps_src.geocoded_taps(classified_taps(spark, base_dir)),
+                       hot_groups=hot)
 
 
 def maybe_write(spark: SparkSession, df: DataFrame, out_dir: str | None, name: str,
