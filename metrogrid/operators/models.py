@@ -22,13 +22,23 @@ from metrogrid.runtime import cut_lineage
 # -- k-means ------------------------------------------------------------------
 
 def fit_kmeans(vectors: DataFrame, k: int, max_iter: int, seed: int = 1,
-               features: str = "features") -> list[list[float]]:
+               features: str = "features", n_init: int = 1) -> list[list[float]]:
     """Fit k-means (squared Euclidean, k-means|| start) and return the centres
-    sorted in ascending lexicographic order of their coordinates."""
+    sorted in ascending lexicographic order of their coordinates.
+
+    With ``n_init > 1`` the fit is repeated from that many seeded starts and
+    the one with the lowest training cost is kept, which guards against the
+    poor local optima of unevenly scaled features.
+    """
     df = vectors.select(array_to_vector(F.col(features)).alias("_v"))
-    model = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="_v",
-                   initSteps=5, tol=1e-9).fit(df)
-    centres = [list(map(float, c)) for c in model.clusterCenters()]
+    best, best_cost = None, None
+    for s in range(seed, seed + max(1, n_init)):
+        model = KMeans(k=k, maxIter=max_iter, seed=s, featuresCol="_v",
+                       initSteps=5, tol=1e-9).fit(df)
+        cost = model.summary.trainingCost
+        if best_cost is None or cost < best_cost:
+            best, best_cost = model, cost
+    centres = [list(map(float, c)) for c in best.clusterCenters()]
     return sorted(centres)
 
 
@@ -55,13 +65,13 @@ def kmeans_cost(vectors: DataFrame, centres: list[list[float]],
 
 
 def kmeans_sweep(vectors: DataFrame, ks: list[int], max_iter: int, seed: int = 1,
-                 features: str = "features") -> list[tuple[int, float]]:
+                 features: str = "features", n_init: int = 1) -> list[tuple[int, float]]:
     """k-means cost for each k, fitting on a persisted copy of the vectors."""
     cached = vectors.select(features).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         out = []
         for k in ks:
-            centres = fit_kmeans(cached, k, max_iter, seed, features)
+            centres = fit_kmeans(cached, k, max_iter, seed, features, n_init)
             out.append((int(k), kmeans_cost(cached, centres, features)))
         return out
     finally:
