@@ -87,3 +87,13 @@ def test_card_linking_independent_of_group_split(spark, small):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     seqs = a.groupBy("card_id", "day").agg(F.max("seq").alias("m"), F.count("*").alias("n"))
     assert seqs.where(F.col("m") != F.col("n")).count() == 0
+
+
+def test_trip_origin_window_equals_join(spark, small):
+    from metrogrid.operators.trajectories import with_trip_origin
+    from metrogrid.plans.common import linked_card_points
+    pts = linked_card_points(spark, small)
+    everything = pts.select("card_id", "day")
+    a = with_trip_origin(pts)
+    b = with_trip_origin(pts, everything).select(*a.columns)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
