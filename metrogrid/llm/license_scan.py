@@ -56,7 +56,8 @@ def license_matches(docs: DataFrame, phrases: dict[str, str] | None = None,
     Rolling k-gram hashes of all words meet the templates' k-grams in a join,
     hits are counted by diagonal (position in the text less that in the
     template), diagonals at most ``drift`` apart are merged, and the share of
-    the template's k-grams found is checked.  A phrase must stand there whole.
+    the template's k-grams found is checked.  A phrase must stand there whole,
+    and a longer notice with its last words.
     """
     templates = _templates(docs.sparkSession, PHRASES if phrases is None else phrases,
                            NOTICES if notices is None else notices)
@@ -77,9 +78,10 @@ def license_matches(docs: DataFrame, phrases: dict[str, str] | None = None,
         "new", (F.col("diagonal") - F.lag("diagonal", 1, -1_000_000).over(along) > drift).cast("int")
     ).withColumn("span", F.sum("new").over(along)).groupBy(*keys, "span").agg(
         F.min("diagonal").alias("first_word"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("at")))).alias("votes"))
-    near = spans.withColumn("cover", F.col("votes") / F.col("grams")).where(
-        F.col("cover") >= least).select(
+        F.array_distinct(F.flatten(F.collect_list("at"))).alias("at"))
+    # Many notices differ in the version at their end alone.
+    near = spans.withColumn("cover", F.size("at") / F.col("grams")).where(
+        (F.col("cover") >= least) & F.array_contains("at", F.col("grams") - 1)).select(
         "doc_id", "text_key", "label", "phrase", F.greatest("first_word", F.lit(0)), "cover")
     return exact.union(near)
 
