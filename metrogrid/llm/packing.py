@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +18,10 @@ from metrogrid.llm.words import pieces
 
 #: A byte-level BPE tokenizer never joins bytes across these runs, so the ids
 #: of a text are those of its runs, one after another.
-_RUN = re.compile(r" ?[^\s]+|\s+(?!\S)|\s+")
+_RUN = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]+(?=[\s.,;:!?])| ?[^\s]+|\s+(?!\S)|\s+")
 #: White space to Python but not to the tokenizer.
 _ODD_SPACE = re.compile("[\x1c-\x1f]")
-_CACHED_RUNS = 400_000
+_CACHED_RUNS = 800_000
 
 
 class RunTokenizer:
@@ -35,15 +36,19 @@ class RunTokenizer:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
-    def ids(self, text: str) -> bytes:
-        if _ODD_SPACE.search(text) or any(s in text for s in self.special):
-            return self._encode([text])[0]
-        runs = _RUN.findall(text)
-        if new := list(set(runs) - self.known.keys()):
-            if len(self.known) + len(new) > _CACHED_RUNS:
-                self.known, new = {}, list(set(runs))
-            self.known.update(zip(new, self._encode(new)))
-        return b"".join(map(self.known.__getitem__, runs))
+    def ids(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text; runs not seen before are encoded together."""
+        whole = [bool(_ODD_SPACE.search(t)) or any(s in t for s in self.special) for t in texts]
+        runs = [[] if w else _RUN.findall(t) for t, w in zip(texts, whole)]
+        known = self.known
+        new = list({r for text in runs for r in text if r not in known})
+        if len(known) + len(new) > _CACHED_RUNS:
+            # The runs met first are the most frequent ones.
+            known = self.known = dict(islice(known.items(), _CACHED_RUNS // 2))
+            new = list({r for text in runs for r in text if r not in known})
+        known.update(zip(new, self._encode(new)))
+        return [self._encode([t])[0] if w else b"".join(map(known.__getitem__, r))
+                for t, w, r in zip(texts, whole, runs)]
 
 
 _TOKENIZERS: dict[int, RunTokenizer] = {}
@@ -65,7 +70,7 @@ def tokenized(docs: DataFrame, spec: str, end_id: int) -> DataFrame:
         part, at, tok = TaskContext.get().partitionId(), 0, _tokenizer(spec)
         end = np.array([end_id], "<u4").tobytes()
         for batch in (p for b in batches for p in pieces(b)):
-            ids = [tok.ids(t or "") + end for t in batch["text"].to_pylist()]
+            ids = [x + end for x in tok.ids([t or "" for t in batch["text"].to_pylist()])]
             sizes = np.array([len(x) // 4 for x in ids], np.int64)
             starts = at + np.cumsum(sizes) - sizes
             at += int(sizes.sum())
