@@ -21,34 +21,56 @@ from metrogrid.llm.words import pieces
 _RUN = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]+(?=[\s.,;:!?])| ?[^\s]+|\s+(?!\S)|\s+")
 #: White space to Python but not to the tokenizer.
 _ODD_SPACE = re.compile("[\x1c-\x1f]")
-_CACHED_RUNS = 800_000
+_CACHED_RUNS = 600_000
+
+
+def _id_type(tokenizer: Tokenizer) -> np.dtype:
+    """The narrower type that holds every id; it halves the table between the passes."""
+    return np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
 
 
 class RunTokenizer:
-    """Token ids as little-endian 32-bit bytes, remembering the ids of runs."""
+    """Token ids as little-endian bytes, remembering the ids of runs."""
 
     def __init__(self, spec: str):
         self.tokenizer = Tokenizer.from_str(spec)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
+        self.kind = _id_type(self.tokenizer)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        return [np.array(x.ids, self.kind).tobytes() for x in found]
+
+    def _encode_runs(self, runs: list[str]) -> list[bytes]:
+        """The same for runs, a thousand in one call."""
+        groups, out = [runs[i:i + 1000] for i in range(0, len(runs), 1000)], []
+        for group, found in zip(groups, self.tokenizer.encode_batch(
+                groups, is_pretokenized=True, add_special_tokens=False)):
+            ids = np.array(found.ids, self.kind).tobytes()
+            cuts = (self.kind.itemsize * np.searchsorted(found.word_ids, np.arange(len(group) + 1))).tolist()
+            out += [ids[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
+        return out
 
     def ids(self, texts: list[str]) -> list[bytes]:
         """The ids of each text; runs not seen before are encoded together."""
-        whole = [bool(_ODD_SPACE.search(t)) or any(s in t for s in self.special) for t in texts]
-        runs = [[] if w else _RUN.findall(t) for t, w in zip(texts, whole)]
-        known = self.known
-        new = list({r for text in runs for r in text if r not in known})
-        if len(known) + len(new) > _CACHED_RUNS:
+        if len(self.known) > _CACHED_RUNS:
             # The runs met first are the most frequent ones.
-            known = self.known = dict(islice(known.items(), _CACHED_RUNS // 2))
-            new = list({r for text in runs for r in text if r not in known})
-        known.update(zip(new, self._encode(new)))
-        return [self._encode([t])[0] if w else b"".join(map(known.__getitem__, r))
-                for t, w, r in zip(texts, whole, runs)]
+            self.known = dict(islice(self.known.items(), _CACHED_RUNS // 2))
+        known, out, later = self.known, [], []
+        for text in texts:
+            if _ODD_SPACE.search(text) or any(s in text for s in self.special):
+                out.append(self._encode([text]))
+                continue
+            runs = _RUN.findall(text)
+            out.append(list(map(known.get, runs)))
+            if None in out[-1]:
+                later += [(out[-1], i, runs[i]) for i, x in enumerate(out[-1]) if x is None]
+        new = list({run for _, _, run in later})
+        known.update(zip(new, self._encode_runs(new)))
+        for parts, i, run in later:
+            parts[i] = known[run]
+        return [b"".join(parts) for parts in out]
 
 
 _TOKENIZERS: dict[int, RunTokenizer] = {}
@@ -63,32 +85,33 @@ def _tokenizer(spec: str) -> RunTokenizer:
 
 
 def tokenized(docs: DataFrame, spec: str, end_id: int) -> DataFrame:
-    """``doc_id``, its ``ids``, and the place of the first one among the ids of
-    its partition: ``part`` and ``part_start``."""
+    """``doc_id``, its ``ids``, their number ``tokens``, and the place of the first
+    one among the ids of its partition: ``part`` and ``part_start``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, at, tok = TaskContext.get().partitionId(), 0, _tokenizer(spec)
-        end = np.array([end_id], "<u4").tobytes()
+        end = np.array([end_id], tok.kind).tobytes()
         for batch in (p for b in batches for p in pieces(b)):
             ids = [x + end for x in tok.ids([t or "" for t in batch["text"].to_pylist()])]
-            sizes = np.array([len(x) // 4 for x in ids], np.int64)
+            sizes = np.array([len(x) // tok.kind.itemsize for x in ids], np.int64)
             starts = at + np.cumsum(sizes) - sizes
             at += int(sizes.sum())
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(np.full(len(ids), part, np.int32)),
-                 pa.array(starts), pa.array(ids, pa.binary())],
-                ["doc_id", "part", "part_start", "ids"])
+                 pa.array(starts), pa.array(sizes), pa.array(ids, pa.binary())],
+                ["doc_id", "part", "part_start", "tokens", "ids"])
 
     share_package(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, part int, part_start long, ids binary")
+        run, "doc_id long, part int, part_start long, tokens long, ids binary")
 
 
-def _cut(length: int):
+def _cut(length: int, kind: np.dtype):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows: list[tuple] = []
             for doc, first, ids in zip(*(batch[c].to_pylist() for c in ("doc_id", "at", "ids"))):
+                ids = np.frombuffer(ids, kind).astype("<u4").tobytes()
                 total, start = len(ids) // 4, 0
                 while start < total:
                     offset = (first + start) % length
@@ -120,7 +143,7 @@ def pack(docs: DataFrame, tokenizer_spec: str, length: int = 1024, end_id: int =
     """
     ids = stored(tokenized(docs, tokenizer_spec, end_id), "token-ids")
     totals = ids.groupBy("part").agg(
-        F.max(F.col("part_start") + F.length("ids") / 4).cast("long").alias("n"))
+        F.sum("tokens").alias("n"))
     # One row for each partition of the input: few enough for one window.
     before = totals.select("part", F.coalesce(F.sum("n").over(
         Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
@@ -128,5 +151,5 @@ def pack(docs: DataFrame, tokenizer_spec: str, length: int = 1024, end_id: int =
     placed = ids.join(F.broadcast(before), "part").select(
         "doc_id", (F.col("before") + F.col("part_start")).alias("at"), "ids")
     return placed.mapInArrow(
-        _cut(length), "doc_id long, start long, length long, ids binary, doc_tokens long, "
+        _cut(length, _id_type(Tokenizer.from_str(tokenizer_spec))), "doc_id long, start long, length long, ids binary, doc_tokens long, "
                       "sequence_id long, offset long")
