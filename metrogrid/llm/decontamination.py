@@ -21,12 +21,13 @@ _WORD = r"\p{L}\p{N}" + _NAME + _UNIT
 def template(text: Column) -> Column:
     """The text with typed placeholders, in lower case and without punctuation
     at words; white space is left alone, so words keep their places."""
+    # Each pattern starts with what it replaces, so most places fail at once.
     steps = (
         # A capital inside a sentence begins a name.
-        (r"(?<=[\p{Ll},;]\x20)\p{Lu}\p{L}*", _NAME),
-        (r"\d+(?:[.,]\d+)*", _NUMBER),
-        (rf"(?<=0\x20)(?:{_UNITS})(?![{_WORD}])", _UNIT),
-        (rf"(?<=[{_WORD}])[^{_WORD}\s]+|[^{_WORD}\s]+(?=[{_WORD}])", ""),
+        (r"\p{Lu}(?<=[\p{Ll},;]\x20\p{Lu})\p{L}*", _NAME),
+        (r"[0-9]+(?:[.,][0-9]+)*", _NUMBER),
+        (rf"0\x20(?:{_UNITS})(?![{_WORD}])", f"0 {_UNIT}"),
+        (rf"\p{{Punct}}++(?:(?=\S)|(?<=[{_WORD}]\p{{Punct}}{{1,9}}))", ""),
     )
     for pattern, by in steps:
         text = F.regexp_replace(text, pattern, by)
