@@ -38,7 +38,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def pieces(batch: pa.RecordBatch, text: str = "text", size: int = 1 << 22
+def pieces(batch: pa.RecordBatch, text: str = "text", size: int = 1 << 20
            ) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows with at most ``size`` bytes of text (a longer
     row comes alone), which bounds the memory of what follows."""
