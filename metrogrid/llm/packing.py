@@ -21,7 +21,7 @@ from metrogrid.llm.words import pieces
 _RUN = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]+(?=[\s.,;:!?])| ?[^\s]+|\s+(?!\S)|\s+")
 #: White space to Python but not to the tokenizer.
 _ODD_SPACE = re.compile("[\x1c-\x1f]")
-_CACHED_RUNS = 400_000
+_CACHED_RUNS = 300_000
 
 
 def _id_type(tokenizer: Tokenizer) -> np.dtype:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import numpy as np
 
 _WORDS, _FAN = 16, 8
+#: Node pairs opened at once: their children's bitmaps take about 50 MB.
+_PAIRS = 2_000
 
 
 def overlap(a: np.ndarray, b: np.ndarray) -> int:
@@ -95,9 +97,9 @@ def links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
                 try_pair(i, j)
             continue
         below = len(levels[height - 1].least)
-        for at in range(0, len(a), 20_000):
-            x = (a[at:at + 20_000, None] * _FAN + np.repeat(np.arange(_FAN), _FAN)).ravel()
-            y = (b[at:at + 20_000, None] * _FAN + np.tile(np.arange(_FAN), _FAN)).ravel()
+        for at in range(0, len(a), _PAIRS):
+            x = (a[at:at + _PAIRS, None] * _FAN + np.repeat(np.arange(_FAN), _FAN)).ravel()
+            y = (b[at:at + _PAIRS, None] * _FAN + np.tile(np.arange(_FAN), _FAN)).ravel()
             real = (x < below) & (y < below) & ((x < y) if height == 1 else (x <= y))
             waiting.append((height - 1, x[real], y[real]))
     return out
