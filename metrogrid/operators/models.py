@@ -115,8 +115,8 @@ def canopy_centers(points: DataFrame, t2: float = 0.5, id_col: str = "device_id"
                               for k in dims])
     b = tiled.select(F.col("pid").alias("nb"), F.col("v").alias("nv"),
                      F.col("prio").alias("nprio"), *tiles)
-    pairs = a.join(b, list(tiles)).where(F.col("nb") != F.col("pid")).where(
-        _sq(F.col("v"), F.col("nv")) < F.lit(float(t2)))
+    pairs = cut_lineage(a.join(b, list(tiles)).where(F.col("nb") != F.col("pid")).where(
+        _sq(F.col("v"), F.col("nv")) < F.lit(float(t2))).select("pid", "nb", "prio", "nprio"))
     # Directed edge u -> v when v is earlier than u.
     earlier = cut_lineage(pairs.where(F.col("nprio") < F.col("prio")).select(
         F.col("pid").alias("u"), F.col("nb").alias("v")))

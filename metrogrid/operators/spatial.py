@@ -325,12 +325,12 @@ def knn_join(queries: DataFrame, entries: DataFrame, k: int, qx: str = "lon",
             F.col("rank") <= k)
         # Searched radius: every entry closer than reach * side is in the rings.
         radius = reach * side
+        ranked = cut_lineage(ranked)
         stats = ranked.groupBy(qx, qy).agg(
             F.count(F.lit(1)).alias("_n"), F.max("distance").alias("_kd"))
         ok = stats.where((F.col("_n") >= need) & (F.col("_kd") <= F.lit(radius)))
         if last:
             ok = stats
-        ranked = cut_lineage(ranked)
         finished = ranked.join(ok.select(qx, qy), [qx, qy], "left_semi")
         done.append(finished.select(qx, qy, "rank", F.col("_eid").alias(eid), "distance"))
         if last:
@@ -339,6 +339,8 @@ def knn_join(queries: DataFrame, entries: DataFrame, k: int, qx: str = "lon",
         if pending.isEmpty():
             break
         reach *= 2
+    else:
+        raise RuntimeError(f"neighbour search did not finish in {max_rounds} rounds")
     out = done[0]
     for d in done[1:]:
         out = out.unionByName(d)

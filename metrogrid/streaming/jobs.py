@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from metrogrid.operators.flows import with_cell_center
 from metrogrid.runtime import scratch_path
 from metrogrid.sources import card_taps as taps_src
+from metrogrid.sources.stores import read_if_exists
 from metrogrid.sources.tables import table_path
 from metrogrid.sources.track_lines import in_grid_pings, parse_track_lines
-from metrogrid.streaming.sinks import append_new_keys, latest_rows, run_to_end, upsert_batches
+from metrogrid.streaming.sinks import append_smallest, latest_rows, run_to_end, upsert_batches
 
 DENSITY_KEYS = ["day", "hour", "cell"]
 DENSITY_COLUMNS = DENSITY_KEYS + ["center_lon", "center_lat", "pings"]
@@ -33,13 +34,13 @@ def _folders(spark: SparkSession, name: str, out_dir: str | None,
 
 
 def _stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """The table's files as a stream, one file per micro-batch.
+    """The table's files as a stream; a micro-batch takes all that have landed.
 
     The path is given as a glob so the stream also picks up further files
     of the same table (``<name>.parquet*``) as they land.
     """
     schema = spark.read.parquet(table_path(base_dir, name)).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(
+    return spark.readStream.schema(schema).parquet(
         table_path(base_dir, name) + "*")
 
 
@@ -72,8 +73,8 @@ def _kept_taps(taps: DataFrame) -> DataFrame:
     ok = (~F.col("short") & F.col("day").isNotNull() & F.col("hour").isNotNull()
           & F.col("file_day").isNotNull()
           & (F.datediff(F.col("file_day"), F.col("day")) <= LATE_DAYS))
-    # Event time bounds the aggregation state; its delay is wider than the
-    # lateness rule, so the watermark never drops a row the rule keeps.
+    # The delay is wider than the lateness rule, so the watermark never drops a
+    # row that the rule keeps.
     return checked.where(ok).withColumn(
         "event_ts", F.col("file_day").cast("timestamp")).withWatermark(
         "event_ts", f"{LATE_DAYS + 2} days")
@@ -98,20 +99,19 @@ def streaming_station_taps_job(spark: SparkSession, base_dir: str,
 def streaming_tap_dedup_job(spark: SparkSession, base_dir: str,
                             out_dir: str | None = None,
                             checkpoint: str | None = None) -> DataFrame:
-    """Deduplicated tap feed: each distinct tap once, with the first file it
-    arrived in, appended to a table partitioned by trade day."""
+    """Deduplicated tap feed: each distinct tap once, with the smallest name of a
+    file that held it, from a table partitioned by trade day."""
     table, ckpt = _folders(spark, "stream-dedup", out_dir, checkpoint)
     kept = _kept_taps(_stream(spark, base_dir, "card_taps"))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         firsts = batch.groupBy(*TAP_KEYS, "day").agg(
             F.min("source_file").alias("first_file"))
-        append_new_keys(table, TAP_KEYS)(firsts, batch_id)
+        append_smallest(table, TAP_KEYS, "first_file")(firsts, batch_id)
 
     run_to_end(kept.writeStream.foreachBatch(per_batch), ckpt)
-    cols = TAP_KEYS + ["day", "first_file"]
-    try:
-        return spark.read.parquet(table).select(*cols)
-    except Exception:
+    kept_rows = read_if_exists(spark, table)
+    if kept_rows is None:
         return spark.createDataFrame([], ", ".join(
             [f"{c} string" for c in TAP_KEYS] + ["day date", "first_file string"]))
+    return kept_rows.groupBy(*TAP_KEYS, "day").agg(F.min("first_file").alias("first_file"))

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metrogrid.sources.stores import read_if_exists
+
 
 def batch_path(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/batch_id={int(batch_id)}"
@@ -28,11 +29,10 @@ def upsert_batches(path: str) -> Callable[[DataFrame, int], None]:
 
 
 def latest_rows(spark: SparkSession, path: str, keys: list[str], columns: list[str]
-                ) -> DataFrame:
+                ) -> DataFrame | None:
     """The upserted table: per key, the row of the newest batch."""
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
+    df = read_if_exists(spark, path)
+    if df is None:
         return None
     vals = [c for c in columns if c not in keys]
     latest = df.groupBy(*keys).agg(
@@ -40,25 +40,24 @@ def latest_rows(spark: SparkSession, path: str, keys: list[str], columns: list[s
     return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in vals]).select(*columns)
 
 
-def append_new_keys(path: str, keys: list[str], day_col: str = "day"
+def append_smallest(path: str, keys: list[str], value: str, day_col: str = "day"
                     ) -> Callable[[DataFrame, int], None]:
-    """foreachBatch writer for an append-only table of distinct keys.
+    """foreachBatch writer for a table of keys with the smallest ``value`` seen.
 
-    Rows whose key was written by an earlier batch are skipped.  Only the
+    A row is appended when its key is new or its value is below all that earlier
+    batches wrote, so a reader takes the minimum for each key.  Only the
     partitions of the days present in the batch are read back, so the check
     stays proportional to the batch, not to the table.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         days = [r[0] for r in batch.select(day_col).distinct().collect()]
+        old = read_if_exists(batch.sparkSession, path) if days else None
         new = batch
-        if days:
-            try:
-                old = spark.read.parquet(path).where(
-                    (F.col("batch_id") < F.lit(int(batch_id))) & F.col(day_col).isin(days))
-                new = batch.join(old.select(*keys), keys, "left_anti")
-            except AnalysisException:
-                pass
+        if old is not None:
+            known = old.where((F.col("batch_id") < F.lit(int(batch_id))) & F.col(day_col).isin(days)
+                              ).groupBy(*keys).agg(F.min(value).alias("_known"))
+            new = batch.join(known, keys, "left").where(
+                F.col("_known").isNull() | (F.col(value) < F.col("_known"))).drop("_known")
         new.write.mode("overwrite").partitionBy(day_col).parquet(batch_path(path, batch_id))
     return write
 

@@ -74,3 +74,18 @@ def test_approx_percentiles_and_top_stations(spark, small):
             assert top[(r.day, r.station)] == r.c
         if r.c < 0.009 * tot[r.day]:
             assert (r.day, r.station) not in top
+
+
+def test_tap_resent_in_an_earlier_file_gets_its_name(spark, out_dir):
+    def land(name, day):
+        spark.createDataFrame(
+            [("1000000001", "2016-3-1", "8:00:00", "A", "地铁", "3.00", "优惠", f"taps-{day}.csv")],
+            "card_id string, trade_date string, trade_time string, station string, mode string, "
+            "amount string, fare_type string, source_file string").write.parquet(f"{out_dir}/in/{name}")
+
+    folders = f"{out_dir}/table", f"{out_dir}/progress"
+    for name, day, expected in (("card_taps.parquet", "20160302", "taps-20160302.csv"),
+                                ("card_taps.parquet2", "20160301", "taps-20160301.csv")):
+        land(name, day)
+        rows = sj.streaming_tap_dedup_job(spark, f"{out_dir}/in", *folders).collect()
+        assert [r.first_file for r in rows] == [expected]
