@@ -20,10 +20,11 @@ Manhattan distance), following Gan and Tao (SIGMOD 2015):
 * the core points of a cell form one group; two cells are linked when some
   pair of their core sub-cells is wholly within ``eps``, or, failing that,
   when a point check on the boundary sub-cell pairs finds a witness;
-* groups are merged by :func:`metrogrid.operators.graph.connected_components`.
+* groups linked for certain are merged before any points are compared, and the
+  rest after it, by :func:`metrogrid.operators.graph.connected_components`.
 
 No step materialises all pairs of a crowded spot.  For more dimensions the
-points are tiled on at most three coordinates and neighbours come from a tile
+points are tiled on the three coordinates that split them best, and neighbours come from a tile
 self-join with exact distances.
 """
 
@@ -35,6 +36,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metrogrid.operators.graph import connected_components
+from metrogrid.operators.spatial import splitting_axes
 from metrogrid.runtime import cut_lineage
 
 EUCLIDEAN = "euclidean"
@@ -194,20 +196,29 @@ def dbscan_2d(points: DataFrame, eps: float, min_points: int, x: str = "x",
         "_dmax", _rect_rect_max(F.col("ti") - F.col("i"), F.col("tj") - F.col("j"),
                                 g, metric))
     pairs = cut_lineage(pairs)
-    sure = pairs.where(F.col("_dmax") <= eps).select("node", "node_b").distinct()
-    open_pairs = pairs.where(F.col("_dmax") > eps).join(sure, ["node", "node_b"],
-                                                        "left_anti")
+    # Cells linked for certain are merged first, so that points are compared only
+    # between groups that may still turn out to be one cluster.
+    sure = pairs.where(F.col("_dmax") <= eps).select(F.col("node").alias("src"),
+                                                     F.col("node_b").alias("dst")).distinct()
+    nodes = core_sub.select(F.col("node").alias("id")).distinct()
+    groups = cut_lineage(connected_components(nodes, sure))
+    open_pairs = (
+        pairs.where(F.col("_dmax") > eps)
+        .join(groups.select(F.col("id").alias("node"), F.col("component").alias("src")), "node")
+        .join(groups.select(F.col("id").alias("node_b"), F.col("component").alias("dst")),
+              "node_b")
+        .where(F.col("src") != F.col("dst")))
     ca = core.select(F.col("x").alias("ax"), F.col("y").alias("ay"), "i", "j")
     cb = core.select(F.col("x").alias("bx"), F.col("y").alias("by"),
                      F.col("i").alias("ti"), F.col("j").alias("tj"))
     dd = _metric(F.abs(F.col("ax") - F.col("bx")), F.abs(F.col("ay") - F.col("by")), metric)
-    found = (open_pairs.select("node", "node_b", "i", "j", "ti", "tj")
+    found = (open_pairs.select("src", "dst", "i", "j", "ti", "tj")
              .join(ca, ["i", "j"]).join(cb, ["ti", "tj"]).where(dd <= eps)
-             .select("node", "node_b").distinct())
-    links = sure.unionByName(found).select(F.col("node").alias("src"),
-                                           F.col("node_b").alias("dst"))
-    nodes = core_sub.select(F.col("node").alias("id")).distinct()
-    comp = cut_lineage(connected_components(nodes, links))
+             .select("src", "dst").distinct())
+    merged = connected_components(groups.select(F.col("component").alias("id")).distinct(), found)
+    comp = cut_lineage(
+        groups.select("id", F.col("component").alias("_group"))
+        .join(merged.withColumnRenamed("id", "_group"), "_group").select("id", "component"))
 
     # -- numbering: by the smallest core point of each cluster ---------------
     first = core.join(comp.select(F.col("id").alias("node"), "component"), "node") \
@@ -274,8 +285,8 @@ def dbscan_nd(points: DataFrame, eps: float, min_points: int, features: str = "f
     """DBSCAN on vectors of any width; labels each distinct vector.
 
     Returns ``features, points, role, cluster_id``.  Neighbours come from an
-    equi-join on tiles of side ``eps`` over the first ``tile_dims``
-    coordinates (exact for Euclidean and Manhattan distance, whose value is
+    equi-join on tiles of side ``eps`` over the ``tile_dims`` coordinates that
+    split the vectors best (exact for Euclidean and Manhattan distance, whose value is
     never below the gap on one axis), followed by the exact distance.
     """
     eps = float(eps)
@@ -284,7 +295,7 @@ def dbscan_nd(points: DataFrame, eps: float, min_points: int, features: str = "f
     pos = vecs.groupBy("v").agg(F.count(F.lit(1)).alias("w"))
     pos = cut_lineage(pos.withColumn("vid", F.monotonically_increasing_id()))
     s = eps * (1.0 + 1e-9)
-    dims = list(range(tile_dims))
+    dims = splitting_axes(pos, "v", s, tile_dims)
     tiles = {f"_t{k}": F.floor(F.get(F.col("v"), k) / s) for k in dims}
     tiled = pos.withColumns(tiles).fillna(0, subset=list(tiles))
     offs = [[]]
@@ -292,8 +303,8 @@ def dbscan_nd(points: DataFrame, eps: float, min_points: int, features: str = "f
         offs = [o + [d] for o in offs for d in (-1, 0, 1)]
     arr = F.array(*[F.array(*[F.lit(d) for d in o]) for o in offs])
     a = tiled.select("vid", "v", "w", *tiles).withColumn("_o", F.explode(arr))
-    a = a.select("vid", "v", "w", *[(F.col(f"_t{k}") + F.get(F.col("_o"), k))
-                                    .alias(f"_t{k}") for k in dims])
+    a = a.select("vid", "v", "w", *[(F.col(f"_t{k}") + F.get(F.col("_o"), n))
+                                    .alias(f"_t{k}") for n, k in enumerate(dims)])
     b = tiled.select(F.col("vid").alias("vid_b"), F.col("v").alias("v_b"),
                      F.col("w").alias("w_b"), *tiles)
     pairs = a.join(b, list(tiles)).where(F.col("vid_b") != F.col("vid"))

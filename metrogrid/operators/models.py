@@ -12,10 +12,12 @@ import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from metrogrid.operators.spatial import splitting_axes
 from metrogrid.runtime import cut_lineage
 
 
@@ -95,7 +97,7 @@ def canopy_centers(points: DataFrame, t2: float = 0.5, id_col: str = "device_id"
     The sequential greedy choice equals a parallel one taken in rounds: every
     undecided point that has no undecided earlier neighbour becomes a centre,
     and its neighbours are dropped.  Neighbour pairs come from a tile
-    self-join on the first ``tile_dims`` coordinates; repeats are collapsed
+    self-join on the ``tile_dims`` coordinates that split them best; repeats are collapsed
     first, so a repeated vector never yields pairs with itself.
     """
     r = math.sqrt(t2) * (1 + 1e-9)
@@ -103,7 +105,7 @@ def canopy_centers(points: DataFrame, t2: float = 0.5, id_col: str = "device_id"
         .distinct().withColumn("prio", F.struct(F.md5(F.col(id_col).cast("string")).alias("h"),
                                                 F.col("v").alias("v")))
     pts = cut_lineage(pts.withColumn("pid", F.monotonically_increasing_id()))
-    dims = list(range(tile_dims))
+    dims = splitting_axes(pts, "v", r, tile_dims)
     tiles = {f"_t{k}": F.coalesce(F.floor(F.get(F.col("v"), k) / r), F.lit(0)) for k in dims}
     tiled = pts.withColumns(tiles)
     offs = [[]]
@@ -111,8 +113,8 @@ def canopy_centers(points: DataFrame, t2: float = 0.5, id_col: str = "device_id"
         offs = [o + [d] for o in offs for d in (-1, 0, 1)]
     arr = F.array(*[F.array(*[F.lit(d) for d in o]) for o in offs])
     a = tiled.select("pid", "v", "prio", *tiles).withColumn("_o", F.explode(arr)).select(
-        "pid", "v", "prio", *[(F.col(f"_t{k}") + F.get(F.col("_o"), k)).alias(f"_t{k}")
-                              for k in dims])
+        "pid", "v", "prio", *[(F.col(f"_t{k}") + F.get(F.col("_o"), n)).alias(f"_t{k}")
+                              for n, k in enumerate(dims)])
     b = tiled.select(F.col("pid").alias("nb"), F.col("v").alias("nv"),
                      F.col("prio").alias("nprio"), *tiles)
     pairs = cut_lineage(a.join(b, list(tiles)).where(F.col("nb") != F.col("pid")).where(
@@ -198,6 +200,28 @@ def predict_linear(df: DataFrame, weights: np.ndarray, features: str = "features
                                   lambda a, b: a * b), F.lit(0.0), lambda acc, t: acc + t)
 
 
+def finite(c: Column) -> Column:
+    return F.coalesce(F.abs(c) < F.lit(float("inf")), F.lit(False))
+
+
+def score_with_tree(rows: DataFrame, max_depth: int = 5, max_bins: int = 32) -> DataFrame:
+    """Adds ``prediction`` by one regression tree fitted to the rows' ``label``: the
+    mean label of the leaf a row falls in."""
+    vectors = rows.withColumn("_v", array_to_vector(F.col("features")))
+    tree = DecisionTreeRegressor(featuresCol="_v", labelCol="label", maxDepth=max_depth,
+                                 maxBins=max_bins).fit(vectors)
+    return tree.transform(vectors).drop("_v")
+
+
+def category_index(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``field, value, index``: the distinct values of each column as text, numbered
+    from 0 in text order.  NULLs have no number."""
+    values = df.select(*[F.col(c).cast("string") for c in columns]).unpivot(
+        [], columns, "field", "value").dropna().distinct()
+    w = Window.partitionBy("field").orderBy("value")
+    return values.select("field", "value", (F.row_number().over(w) - 1).alias("index"))
+
+
 def one_hot_features(df: DataFrame, categorical: list[str], numeric: list[str]
                      ) -> tuple[DataFrame, list[str]]:
     """Adds ``features``: one 0/1 slot per distinct value of each categorical
@@ -219,17 +243,30 @@ def one_hot_features(df: DataFrame, categorical: list[str], numeric: list[str]
     return df.withColumn("features", F.array(*slots)), names
 
 
+def parse_labelled_csv(lines: DataFrame, categorical: list[int], numeric: list[int],
+                       line_col: str = "value") -> DataFrame:
+    """Comma text with a record number first and the label last.
+
+    Returns ``record_id, label, features``: the one-hot fields numbered
+    ``categorical``, then the ``numeric`` ones.  Lines where one of the latter is
+    no finite number are skipped.
+    """
+    f = F.split(F.col(line_col), ",", -1)
+    rows = lines.select(
+        F.get(f, 0).try_cast("long").alias("record_id"),
+        F.element_at(f, -1).try_cast("double").alias("label"),
+        *[F.get(f, i).alias(f"c{i}") for i in categorical],
+        *[F.get(f, i).try_cast("double").alias(f"n{i}") for i in numeric])
+    for i in numeric:
+        rows = rows.where(finite(F.col(f"n{i}")))
+    feats, _ = one_hot_features(cut_lineage(rows), [f"c{i}" for i in categorical],
+                                [f"n{i}" for i in numeric])
+    return feats.select("record_id", "label", "features")
+
+
 def parse_training_text(lines: DataFrame, line_col: str = "value") -> DataFrame:
     """``label,f1 f2 ...`` text lines as ``label double, features array<double>``."""
     label = F.substring_index(F.col(line_col), ",", 1).cast("double")
     rest = F.expr(f"substring({line_col}, instr({line_col}, ',') + 1)")
     feats = F.split(rest, " ").cast("array<double>")
     return lines.select(label.alias("label"), feats.alias("features"))
-
-
-def to_vector(df: DataFrame, features: str = "features") -> DataFrame:
-    return df.withColumn(features, array_to_vector(F.col(features)))
-
-
-def from_vector(df: DataFrame, features: str = "features") -> DataFrame:
-    return df.withColumn(features, vector_to_array(F.col(features)))

@@ -41,19 +41,34 @@ def _explode_offsets(df: DataFrame, tx: str, ty: str, reach: int) -> DataFrame:
 
 # -- eps neighbours ---------------------------------------------------------
 
-def eps_neighbor_pairs(points: DataFrame, eps: float, x: str = "lon", y: str = "lat"
-                       ) -> DataFrame:
+def splitting_axes(vectors: DataFrame, features: str, side: float, n_axes: int) -> list[int]:
+    """The coordinates on which tiles of ``side`` split the vectors best: those
+    where the fewest pairs of vectors share a tile.  One row per axis is collected."""
+    tiles = vectors.select(F.posexplode(features).alias("axis", "x")).groupBy(
+        "axis", F.floor(F.col("x") / F.lit(float(side)))).agg(
+        F.count(F.lit(1)).cast("double").alias("n"))
+    best = tiles.groupBy("axis").agg(F.sum(F.col("n") * F.col("n")).alias("pairs")).orderBy(
+        "pairs", "axis").limit(n_axes)
+    return sorted(r["axis"] for r in best.collect()) or [0]
+
+
+def eps_neighbor_pairs(points: DataFrame, eps: float, x: str = "lon", y: str = "lat",
+                       carry: str | None = None) -> DataFrame:
     """Unordered pairs of different positions at Euclidean distance ``<= eps``.
 
     ``points`` holds distinct positions.  Returns ``{x}_a, {y}_a, {x}_b, {y}_b,
-    distance`` with ``(x_a, y_a)`` lexicographically smaller than ``(x_b, y_b)``.
+    distance`` with ``(x_a, y_a)`` lexicographically smaller than ``(x_b, y_b)``,
+    and both positions' values of the column ``carry``, if one is named.
     """
     s = float(eps) * _WIDEN
-    pts = points.select(F.col(x).alias("xa"), F.col(y).alias("ya")).where(
+    more = [f"{carry}_a", f"{carry}_b"] if carry else []
+    pts = points.select(F.col(x).alias("xa"), F.col(y).alias("ya"),
+                        *[F.col(carry).alias(c) for c in more[:1]]).where(
         _finite(F.col("xa"), F.col("ya")))
     a = pts.withColumns({"_tx": F.floor(F.col("xa") / s), "_ty": F.floor(F.col("ya") / s)})
     b = _explode_offsets(
-        pts.select(F.col("xa").alias("xb"), F.col("ya").alias("yb"))
+        pts.select(F.col("xa").alias("xb"), F.col("ya").alias("yb"),
+                   *[F.col(more[0]).alias(c) for c in more[1:]])
         .withColumns({"_tx": F.floor(F.col("xb") / s), "_ty": F.floor(F.col("yb") / s)}),
         "_tx", "_ty", 1)
     pairs = a.join(b, ["_tx", "_ty"], "inner")
@@ -64,7 +79,7 @@ def eps_neighbor_pairs(points: DataFrame, eps: float, x: str = "lon", y: str = "
         F.col("distance") <= F.lit(float(eps))
     ).select(
         F.col("xa").alias(f"{x}_a"), F.col("ya").alias(f"{y}_a"),
-        F.col("xb").alias(f"{x}_b"), F.col("yb").alias(f"{y}_b"), "distance",
+        F.col("xb").alias(f"{x}_b"), F.col("yb").alias(f"{y}_b"), "distance", *more,
     )
 
 
@@ -77,17 +92,12 @@ def neighbor_counts(points: DataFrame, eps: float, x: str = "lon", y: str = "lat
     one row, not a quadratic number of pairs.
     """
     w = points.groupBy(x, y).agg(F.count(F.lit(1)).alias("points"))
-    pairs = eps_neighbor_pairs(w.select(x, y), eps, x, y)
-    wa = w.select(F.col(x).alias(f"{x}_a"), F.col(y).alias(f"{y}_a"),
-                  F.col("points").alias("wa"))
-    wb = w.select(F.col(x).alias(f"{x}_b"), F.col(y).alias(f"{y}_b"),
-                  F.col("points").alias("wb"))
-    weighted = pairs.join(wa, [f"{x}_a", f"{y}_a"]).join(wb, [f"{x}_b", f"{y}_b"])
-    to_a = weighted.select(F.col(f"{x}_a").alias(x), F.col(f"{y}_a").alias(y),
-                           F.col("wb").alias("n"))
-    to_b = weighted.select(F.col(f"{x}_b").alias(x), F.col(f"{y}_b").alias(y),
-                           F.col("wa").alias("n"))
-    extra = to_a.unionByName(to_b).groupBy(x, y).agg(F.sum("n").alias("extra"))
+    pairs = eps_neighbor_pairs(w, eps, x, y, carry="points")
+    both = pairs.select(F.inline(F.array(
+        F.struct(F.col(f"{x}_a").alias(x), F.col(f"{y}_a").alias(y), F.col("points_b").alias("n")),
+        F.struct(F.col(f"{x}_b").alias(x), F.col(f"{y}_b").alias(y), F.col("points_a").alias("n")),
+    )))
+    extra = both.groupBy(x, y).agg(F.sum("n").alias("extra"))
     return w.join(extra, [x, y], "left").select(
         x, y, "points",
         (F.col("points") + F.coalesce(F.col("extra"), F.lit(0))).cast("long")

@@ -11,7 +11,7 @@ from metrogrid.sources.stores import write_table
 from metrogrid.sources.tables import read_table
 from metrogrid.sources.track_lines import (hourly_transitions, in_grid_pings,
                                            parse_track_lines)
-from metrogrid.operators.trajectories import card_points, hot_card_days
+from metrogrid.operators.trajectories import card_points
 
 
 def parsed_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -36,18 +36,13 @@ def classified_taps(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def linked_card_points(spark: SparkSession, base_dir: str) -> DataFrame:
-    hot = hot_card_days(read_table(spark, base_dir, "card_taps"))
-    return card_points(taps_src.geocoded_taps(classified_taps(spark, base_dir)),
-                       hot_groups=hot)
-
-
-def maybe_write(spark: SparkSession, df: DataFrame, out_dir: str | None, name: str,
-                partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as table ``name`` under the output folder when one is
-    configured, and return the stored rows; otherwise return ``df``."""
-    out = output_dir(spark, out_dir)
-    if not out:
-        return df
-    path = f"{out.rstrip('/')}/{name}"
+    return card_points(taps_src.geocoded_taps(classified_taps(spark, base_dir)))
+
+
+def written(spark: SparkSession, df: DataFrame, out_dir: str | None, name: str,
+            partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as table ``name`` under the output folder and return the
+    stored rows."""
+    path = f"{output_dir(spark, out_dir)}/{name}"
     write_table(df, path, partition_by)
     return spark.read.parquet(path)

@@ -1,9 +1,10 @@
 """Phone-position jobs: density, transitions, OD flows, segments, baselines.
 
 Each job takes the session, the folder holding the input tables and an
-optional output folder, and returns its result table.  With an output folder
-(argument or the ``metrogrid.output.dir`` setting) the job writes its table
-there, replacing earlier runs, and returns the stored rows.
+optional output folder, and returns its result table.  Jobs that store a table
+write it into that folder (else the one of the ``metrogrid.output.dir`` setting,
+else a new one under the checkpoint folder), replacing earlier runs, and return
+the stored rows.
 """
 
 from __future__ import annotations
@@ -14,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrogrid.operators import flows as fl
-from metrogrid.plans.common import (classified_taps, grid_pings, maybe_write,
-                                    parsed_tracks, segment_lookup, transitions)
+from metrogrid.plans.common import (classified_taps, grid_pings, parsed_tracks,
+                                    segment_lookup, transitions, written)
 from metrogrid.runtime import cut_lineage, output_dir
 from metrogrid.sources import card_taps as taps_src
 from metrogrid.sources.stores import jdbc_read as read_jdbc
@@ -31,7 +32,7 @@ def cell_density_job(spark: SparkSession, base_dir: str, out_dir: str | None = N
     """Hourly crowd density: in-grid pings per day, hour and cell with the cell
     centre, written as the ``cell_density`` table."""
     df = fl.cell_density(grid_pings(spark, base_dir))
-    return maybe_write(spark, df, out_dir, "cell_density")
+    return written(spark, df, out_dir, "cell_density")
 
 
 def hourly_transitions_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -45,7 +46,7 @@ def od_flows_job(spark: SparkSession, base_dir: str, out_dir: str | None = None
     written as the ``od_flows`` table."""
     df = fl.od_flows(transitions(spark, base_dir),
                      read_table(spark, base_dir, "day_factors"))
-    return maybe_write(spark, df, out_dir, "od_flows")
+    return written(spark, df, out_dir, "od_flows")
 
 
 def od_flows_by_segment_job(spark: SparkSession, base_dir: str,
@@ -54,23 +55,18 @@ def od_flows_by_segment_job(spark: SparkSession, base_dir: str,
     df = fl.od_flows_by_segment(transitions(spark, base_dir),
                                 segment_lookup(spark, base_dir),
                                 read_table(spark, base_dir, "day_factors"))
-    return maybe_write(spark, df, out_dir, "od_flows_by_segment")
+    return written(spark, df, out_dir, "od_flows_by_segment")
 
 
 def flow_member_job(spark: SparkSession, base_dir: str, out_dir: str | None = None
                     ) -> DataFrame:
-    """One ``group_id, segment, device_id`` row per transition; with an output
-    folder the rows are written as comma-separated text lines."""
+    """One ``group_id, segment, device_id`` row per transition, stored as a table
+    and as comma-separated text lines."""
     df = fl.flow_members(transitions(spark, base_dir), segment_lookup(spark, base_dir))
     out = output_dir(spark, out_dir)
-    if out:
-        path = f"{out.rstrip('/')}/flow_members"
-        write_csv_lines(df, path, ["group_id", "segment", "device_id"])
-        lines = spark.read.text(path)
-        parts = F.split("value", ",", -1)
-        return lines.select(parts[0].alias("group_id"), parts[1].alias("segment"),
-                            parts[2].alias("device_id"))
-    return df
+    stored = written(spark, df, out, "flow_members")
+    write_csv_lines(stored, f"{out}/flow_member_lines", ["group_id", "segment", "device_id"])
+    return stored
 
 
 def daily_expansion_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -100,7 +96,7 @@ def hourly_baseline_job(spark: SparkSession, base_dir: str, out_dir: str | None
                         n_days: int = fl.BASELINE_DAYS) -> DataFrame:
     """Normal crowd per cell and hour of day from the stored flow table."""
     flows = od_flows_job(spark, base_dir, out_dir)
-    return maybe_write(spark, fl.hourly_baseline(flows, n_days), out_dir,
+    return written(spark, fl.hourly_baseline(flows, n_days), out_dir,
                        "hourly_baseline")
 
 
@@ -111,7 +107,7 @@ def resident_segments_job(spark: SparkSession, base_dir: str, out_dir: str | Non
                               segment_lookup(spark, base_dir),
                               read_table(spark, base_dir, "day_factors"),
                               read_table(spark, base_dir, "districts"))
-    return maybe_write(spark, df, out_dir, "resident_segments")
+    return written(spark, df, out_dir, "resident_segments")
 
 
 def cell_net_flows_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -137,7 +133,7 @@ def track_line_quarantine_job(spark: SparkSession, base_dir: str,
     """Rejected track lines with their reason, and kept lines with bad slots,
     written to the ``track_line_quarantine`` folder."""
     df = quarantine_lines(parsed_tracks(spark, base_dir))
-    return maybe_write(spark, df, out_dir, "track_line_quarantine")
+    return written(spark, df, out_dir, "track_line_quarantine")
 
 
 def jdbc_read_job(spark: SparkSession, base_dir: str, url: str | None = None,
@@ -165,7 +161,7 @@ def tap_quarantine_job(spark: SparkSession, base_dir: str, out_dir: str | None =
                        ) -> DataFrame:
     """Every rejected tap row with the first rule it fails."""
     df = taps_src.tap_quarantine(classified_taps(spark, base_dir))
-    return maybe_write(spark, df, out_dir, "tap_quarantine")
+    return written(spark, df, out_dir, "tap_quarantine")
 
 
 def approx_hourly_percentiles_job(spark: SparkSession, base_dir: str,

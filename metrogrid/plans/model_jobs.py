@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrogrid.operators import models as mo
-from metrogrid.runtime import output_dir
-from metrogrid.sources.profiles import full_vectors, profile_fields, usage_vectors
-from metrogrid.sources.segments import current_segments, merge_segments
+from metrogrid.plans.common import written
+from metrogrid.runtime import cut_lineage, output_dir
+from metrogrid.sources.profiles import (APPLE_BRAND, complete_profiles, full_vectors,
+                                        profile_fields, usage_vectors)
+from metrogrid.sources.segments import attach_segments, current_segments, merge_segments
 from metrogrid.sources.stores import read_if_exists, write_lines, write_table
-from metrogrid.runtime import cut_lineage
 from metrogrid.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 # The k values tried when choosing the number of subscriber clusters.
 SWEEP_KS = [5, 10, 15] + list(range(20, 31)) + [35, 40, 45, 50]
 
@@ -40,22 +44,20 @@ def segment_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                 n_init: int = N_INIT) -> DataFrame:
     """Ten k-means segments of the 23-wide usage vectors; every profiled device
     is tagged with the name ('0'-'9', by sorted centre) of its nearest centre.
-    With an output folder the tags are merged into the segment lookup."""
+    The tags are merged into the stored segment lookup."""
     vecs = cut_lineage(_usage(spark, base_dir))
     centres = mo.fit_kmeans(vecs, k, max_iter, seed, n_init=n_init)
     tagged = mo.assign_nearest(vecs, centres)
     cl = F.array(*[F.array(*[F.lit(x) for x in c]) for c in centres])
     out = tagged.select("device_id", F.col("center_id").cast("string").alias("segment"),
                         F.get(cl, F.col("center_id")).alias("center"))
-    target = output_dir(spark, out_dir)
-    if target:
-        path = f"{target.rstrip('/')}/segment_lookup"
-        now = dt.datetime.now().replace(microsecond=0)
-        tags = out.select("device_id", "segment",
-                          F.lit(now).cast("timestamp_ntz").alias("tagged_at"))
-        stored = read_if_exists(spark, path)
-        merged = current_segments(tags) if stored is None else merge_segments(stored, tags)
-        write_table(cut_lineage(merged), path)
+    path = f"{output_dir(spark, out_dir)}/segment_lookup"
+    now = dt.datetime.now().replace(microsecond=0)
+    tags = out.select("device_id", "segment",
+                      F.lit(now).cast("timestamp_ntz").alias("tagged_at"))
+    stored = read_if_exists(spark, path)
+    merged = current_segments(tags) if stored is None else merge_segments(stored, tags)
+    write_table(cut_lineage(merged), path)
     return out
 
 
@@ -83,15 +85,13 @@ def kmeans_centers_job(spark: SparkSession, base_dir: str, k: int = 10,
 
 def canopy_centers_job(spark: SparkSession, base_dir: str, t2: float = 0.5,
                        out_dir: str | None = None) -> DataFrame:
-    """Canopy centres of the 29-wide subscriber vectors; with an output folder
-    they are also saved as text lines ``device_id,v1,...``."""
+    """Canopy centres of the 29-wide subscriber vectors, also saved as text
+    lines ``device_id,v1,...``."""
     centres = mo.canopy_centers(_full(spark, base_dir), t2)
-    target = output_dir(spark, out_dir)
-    if target:
-        line = F.concat_ws(",", F.col("device_id"),
-                           F.array_join(F.col("features").cast("array<string>"), ","))
-        write_lines(centres.select(line.alias("value")),
-                    f"{target.rstrip('/')}/canopy_centers")
+    line = F.concat_ws(",", F.col("device_id"),
+                       F.array_join(F.col("features").cast("array<string>"), ","))
+    write_lines(centres.select(line.alias("value")),
+                f"{output_dir(spark, out_dir)}/canopy_centers")
     return centres
 
 
@@ -128,12 +128,16 @@ def demand_rows(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list[str
 def demand_regression_job(spark: SparkSession, base_dir: str, step: float = 0.9,
                           iterations: int = 10) -> DataFrame:
     """Hourly demand model fitted by ten full-batch gradient steps from zero
-    weights (no intercept), scoring every training row."""
+    weights (no intercept), scoring every training row; the first five
+    predictions are logged."""
     rows, _ = demand_rows(spark, base_dir)
     xtx, xty, n, _ = mo.gram_matrix(rows)
     w = mo.gradient_descent(xtx, xty, n, step, iterations)
-    return rows.select("record_id", "label",
-                       mo.predict_linear(rows, w).alias("prediction"))
+    scored = rows.select("record_id", "label",
+                         mo.predict_linear(rows, w).alias("prediction"))
+    for label, prediction in first_predictions(scored):
+        log.info("trips %s, predicted %s", label, prediction)
+    return scored
 
 
 def first_predictions(scored: DataFrame, n: int = 5) -> list[tuple[float, float]]:
@@ -142,6 +146,37 @@ def first_predictions(scored: DataFrame, n: int = 5) -> list[tuple[float, float]
             scored.orderBy("record_id").limit(n).collect()]
 
 
+def demand_tree_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly demand by one regression tree of depth 5, scoring every training row."""
+    rows, _ = demand_rows(spark, base_dir)
+    usable = rows.where(F.forall("features", mo.finite))
+    return mo.score_with_tree(usable).select("record_id", "label", "prediction")
+
+
+def category_index_job(spark: SparkSession, base_dir: str, out_dir: str | None = None
+                       ) -> DataFrame:
+    """The number of every value of the categorical demand fields, written as the
+    ``category_index`` table."""
+    numbered = mo.category_index(read_table(spark, base_dir, "demand_hours"), DEMAND_CATEGORICAL)
+    return written(spark, numbered, out_dir, "category_index")
+
+
+def segment_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Age, sex, tier and phone brand of the subscribers in each segment."""
+    people = complete_profiles(profile_fields(read_table(spark, base_dir, "profile_lines")))
+    tagged = attach_segments(people, current_segments(read_table(spark, base_dir, "segment_tags")))
+
+    def having(i: int, value: str, name: str):
+        return F.count_if(F.get("f", i) == F.lit(value)).alias(name)
+
+    return tagged.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("profiles"),
+        F.avg(F.get("f", 1).cast("double")).alias("mean_age"),
+        having(2, "男", "male"), having(2, "女", "female"), having(2, "不详", "unknown_sex"),
+        having(3, "低", "low_tier"), having(3, "中", "mid_tier"), having(3, "高", "high_tier"),
+        having(4, APPLE_BRAND, "apple"))
+
+
 def linear_regression_exact_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Converged least-squares demand model on the same features."""
     rows, _ = demand_rows(spark, base_dir)

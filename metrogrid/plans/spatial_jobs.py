@@ -134,13 +134,10 @@ def box_aggregate_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def upsert_lookup_job(spark: SparkSession, base_dir: str, out_dir: str | None = None
                       ) -> DataFrame:
-    """Current segment lookup, newest tag per device; with an output folder the
-    tags are merged into the stored lookup (newer values win)."""
+    """Current segment lookup, newest tag per device, merged into the stored
+    lookup (newer values win)."""
     tags = read_table(spark, base_dir, "segment_tags")
-    out = output_dir(spark, out_dir)
-    if not out:
-        return current_segments(tags)
-    path = f"{out.rstrip('/')}/segment_lookup"
+    path = f"{output_dir(spark, out_dir)}/segment_lookup"
     stored = read_if_exists(spark, path)
     merged = current_segments(tags) if stored is None else merge_segments(stored, tags)
     write_table(cut_lineage(merged), path)

@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 # gives no explicit output folder.
 OUTPUT_DIR_CONF = "metrogrid.output.dir"
 
+# Conf key naming the number of partitions that text lines are spread over before
+# they are parsed; for feeds of few, unsplittable files.  Unset, nothing is moved.
+INPUT_PARTITIONS_CONF = "metrogrid.input.partitions"
+
 # Largest dimension table, in rows, that a join may broadcast.
 BROADCAST_ROW_LIMIT = 1_000_000
 
@@ -65,11 +69,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex}"
 
 
-def output_dir(spark: SparkSession, out_dir: str | None) -> str | None:
-    """The explicit output folder, else the session's configured one, else None."""
-    if out_dir:
-        return out_dir
-    return spark.conf.get(OUTPUT_DIR_CONF, None) or None
+def output_dir(spark: SparkSession, out_dir: str | None) -> str:
+    """The explicit output folder, else the session's configured one, else a new
+    folder under the checkpoint folder."""
+    out = out_dir or spark.conf.get(OUTPUT_DIR_CONF, None) or scratch_path(spark, "output")
+    return out.rstrip("/")
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -89,16 +93,10 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over all cores when its input has fewer partitions.
+    """Rows dealt over ``metrogrid.input.partitions`` partitions where that is set.
 
-    Large inputs already arrive in many file splits and are returned as they
-    are; a small file read as one or two splits would otherwise leave most
-    cores idle during row-multiplying steps such as exploding hour slots.
+    A small file of one row group is read by one task; dealing its rows out keeps
+    all cores busy during row-multiplying steps such as exploding hour slots.
     """
-    if df.isStreaming:
-        return df
-    sc = df.sparkSession.sparkContext
-    target = sc.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    n = df.sparkSession.conf.get(INPUT_PARTITIONS_CONF, None)
+    return df.repartition(int(n)) if n and not df.isStreaming else df

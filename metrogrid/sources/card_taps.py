@@ -12,7 +12,7 @@ it arrived in.  Rules, in order; the first failure names the reason:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrogrid.functions.grid import CITY_GRID, GridSpec
@@ -25,6 +25,17 @@ TAP_FIELDS = ["card_id", "trade_date", "trade_time", "station", "mode",
 INPUT_COLUMNS = TAP_FIELDS + ["source_file"]
 
 
+def read_tap_files(spark: SparkSession, files: str) -> DataFrame:
+    """Taps from daily text files named ``taps-yyyyMMdd.csv``; ``files`` is a path or
+    pattern.  Commas at a line's end are removed; lines that then have other than
+    seven fields are skipped.  Empty fields stay empty text."""
+    lines = spark.read.text(files).select(
+        F.split(F.rtrim("value", F.lit(",")), ",", -1).alias("f"),
+        F.regexp_extract("_metadata.file_path", r".*(taps-[0-9]{8}[.]csv)", 1).alias("source_file"))
+    return lines.where(F.size("f") == len(TAP_FIELDS)).select(
+        *[F.get("f", i).alias(c) for i, c in enumerate(TAP_FIELDS)], "source_file")
+
+
 def with_tap_checks(taps: DataFrame) -> DataFrame:
     """Adds ``short, day, hour, secs`` to the raw tap columns."""
     short = F.lit(False)

@@ -1,8 +1,13 @@
 """Laws that tie the jobs together, run over the smallest input tables."""
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
+from metrogrid.operators.trajectories import CARD_ORDER, card_points, with_trip_origin
 from metrogrid.plans import card_jobs, cluster_jobs, flow_jobs, graph_jobs, spatial_jobs
+from metrogrid.plans.common import classified_taps
+from metrogrid.sources.card_taps import geocoded_taps
 from metrogrid.streaming import jobs as stream_jobs
 
 
@@ -77,23 +82,41 @@ def test_graph_shares_sum_to_one(spark, small):
     assert s.where(F.abs(F.col("t") - 1.0) > 1e-9).count() == 0
 
 
-def test_card_linking_independent_of_group_split(spark, small):
-    from metrogrid.operators.trajectories import card_points
-    from metrogrid.plans.common import classified_taps
-    from metrogrid.sources.card_taps import geocoded_taps
-    g = geocoded_taps(classified_taps(spark, small))
-    a = card_points(g)
-    b = card_points(g, hot_rows=1).select(*a.columns)
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-    seqs = a.groupBy("card_id", "day").agg(F.max("seq").alias("m"), F.count("*").alias("n"))
-    assert seqs.where(F.col("m") != F.col("n")).count() == 0
-
-
-def test_trip_origin_window_equals_join(spark, small):
-    from metrogrid.operators.trajectories import with_trip_origin
-    from metrogrid.plans.common import linked_card_points
-    pts = linked_card_points(spark, small)
-    everything = pts.select("card_id", "day")
-    a = with_trip_origin(pts)
-    b = with_trip_origin(pts, everything).select(*a.columns)
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+def test_one_busy_card_is_ordered_and_linked(spark, small):
+    """All taps given to one card, compared with sorting them in plain Python."""
+    taps = geocoded_taps(classified_taps(spark, small)).withColumn("card_id", F.lit("7"))
+    days = {}
+    for r in taps.collect():
+        days.setdefault(r["day"], []).append(r)
+    want = []
+    for day, rows in days.items():
+        rows.sort(key=lambda r: [r[c] for c in CARD_ORDER])
+        keys = ["", *[f"{r['cell']:03d}{r['hour']:02d}{day:%Y%m%d}7" for r in rows], ""]
+        cells = [*[r["cell"] for r in rows], None]
+        want += [(day, i + 1, r["station"], *keys[i:i + 3], cells[i + 1])
+                 for i, r in enumerate(rows)]
+    points = card_points(taps)
+    got = [tuple(r) for r in points.select(
+        "day", "seq", "station", "prev_key", "point_key", "next_key", "next_cell").collect()]
+    assert sorted(got, key=lambda r: r[:2]) == sorted(want, key=lambda r: r[:2])
+
+    first = {r[0]: r[5] for r in want if r[1] == 1}
+    for r in with_trip_origin(points).collect():
+        assert r["origin_next_key"] == (None if r["seq"] == 1 else first[r["day"]])
+
+
+def test_one_hour_of_origins_reads_the_stored_visits(spark, small, out_dir):
+    every = card_jobs.catchment_origin_job(spark, small, out_dir)
+    files = sorted(Path(out_dir).rglob("*.parquet"))
+    one = card_jobs.catchment_origin_job(spark, small, out_dir, hour=8)
+    assert one.exceptAll(every.where("hour = 8")).isEmpty()
+    assert one.count() == every.where("hour = 8").count() > 0
+    card_jobs.scan_by_key_pattern_job(spark, small, out_dir=out_dir).collect()
+    assert sorted(Path(out_dir).rglob("*.parquet")) == files
+
+
+def test_hotspot_table_has_every_point(spark, small, out_dir):
+    sizes = {r["cluster_id"]: r["points"]
+             for r in cluster_jobs.hotspot_job(spark, small, out_dir=out_dir).collect()}
+    stored = spark.read.parquet(f"{out_dir}/hotspot_points").groupBy("cluster_id").count()
+    assert {r["cluster_id"]: r["count"] for r in stored.collect()} == sizes
