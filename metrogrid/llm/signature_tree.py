@@ -5,8 +5,9 @@ from __future__ import annotations
 import numpy as np
 
 _WORDS, _FAN = 16, 8
-#: Node pairs opened at once: their children's bitmaps take about 50 MB.
-_PAIRS = 2_000
+#: Node pairs opened at once; the others wait unopened, so each height of the tree
+#: holds the children of so many pairs at most, about 8 MB.
+_PAIRS = 8_000
 
 
 def overlap(a: np.ndarray, b: np.ndarray) -> int:
@@ -90,6 +91,9 @@ def links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     waiting = [(len(levels) - 1, np.zeros(1, np.int64), np.zeros(1, np.int64))]
     while waiting:
         height, a, b = waiting.pop()
+        if len(a) > _PAIRS:
+            waiting.append((height, a[_PAIRS:], b[_PAIRS:]))
+            a, b = a[:_PAIRS], b[:_PAIRS]
         keep = levels[height].possible(a, b, percent)
         a, b = a[keep], b[keep]
         if height == 0:
@@ -97,9 +101,8 @@ def links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
                 try_pair(i, j)
             continue
         below = len(levels[height - 1].least)
-        for at in range(0, len(a), _PAIRS):
-            x = (a[at:at + _PAIRS, None] * _FAN + np.repeat(np.arange(_FAN), _FAN)).ravel()
-            y = (b[at:at + _PAIRS, None] * _FAN + np.tile(np.arange(_FAN), _FAN)).ravel()
-            real = (x < below) & (y < below) & ((x < y) if height == 1 else (x <= y))
-            waiting.append((height - 1, x[real], y[real]))
+        x = (a[:, None] * _FAN + np.repeat(np.arange(_FAN), _FAN)).ravel()
+        y = (b[:, None] * _FAN + np.tile(np.arange(_FAN), _FAN)).ravel()
+        real = (x < below) & (y < below) & ((x < y) if height == 1 else (x <= y))
+        waiting.append((height - 1, x[real], y[real]))
     return out
