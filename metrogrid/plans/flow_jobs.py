@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metrogrid.functions.grid import CITY_GRID
 from metrogrid.operators import flows as fl
 from metrogrid.plans.common import (classified_taps, grid_pings, parsed_tracks,
                                     segment_lookup, transitions, written)
@@ -25,6 +26,8 @@ from metrogrid.sources.tables import read_table
 from metrogrid.sources.track_lines import track_line_quarantine as quarantine_lines
 
 FLOW_COLUMNS = ["day", "hour", "from_cell", "to_cell", "group_id", "flows", "scaled"]
+# Connections that read a relational flow table at once.
+READ_TASKS = 8
 
 
 def cell_density_job(spark: SparkSession, base_dir: str, out_dir: str | None = None
@@ -139,7 +142,8 @@ def track_line_quarantine_job(spark: SparkSession, base_dir: str,
 def jdbc_read_job(spark: SparkSession, base_dir: str, url: str | None = None,
                   table: str = "od_flows") -> DataFrame:
     """Writes the flow table to a relational database and reads back only the
-    resident rows, with the filter evaluated by the database.
+    resident rows, with the filter evaluated by the database and the read split by
+    ranges of cells.
 
     Without ``url`` an in-memory Derby database private to this process is
     used, which only works when Spark runs in local mode.
@@ -154,7 +158,9 @@ def jdbc_read_job(spark: SparkSession, base_dir: str, url: str | None = None,
                properties=props)
     query = (f'(SELECT * FROM {table} WHERE "to_cell" = "from_cell" '
              f'OR "to_cell" = -1) resident')
-    return read_jdbc(spark, url, query, properties=props).select(*FLOW_COLUMNS)
+    return read_jdbc(spark, url, query, properties=props, partition_column="from_cell",
+                     lower=0, upper=CITY_GRID.n_cells, num_partitions=READ_TASKS
+                     ).select(*FLOW_COLUMNS)
 
 
 def tap_quarantine_job(spark: SparkSession, base_dir: str, out_dir: str | None = None

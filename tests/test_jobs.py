@@ -21,6 +21,13 @@ def test_flows_sum_to_density(spark, small):
     assert diff.count() == 0
 
 
+def test_database_read_is_split_and_returns_the_resident_flows(spark, small):
+    got = flow_jobs.jdbc_read_job(spark, small)
+    assert got.rdd.getNumPartitions() == flow_jobs.READ_TASKS
+    want = flow_jobs.od_flows_job(spark, small).where("to_cell = from_cell or to_cell = -1")
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
 def test_segments_sum_to_flows(spark, small):
     flows = flow_jobs.od_flows_job(spark, small)
     seg = flow_jobs.od_flows_by_segment_job(spark, small)
