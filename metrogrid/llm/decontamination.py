@@ -34,16 +34,54 @@ def template(text: Column) -> Column:
     return F.lower(text)
 
 
-def _windows(texts: DataFrame, keys: list[str]) -> DataFrame:
-    """Every window of the column ``text``: its place ``at``, its template words
-    and its own words."""
+def _windows(texts: DataFrame, keys: list[str], sizes: Column, before: str = "") -> DataFrame:
+    """Every window of ``sizes`` words of the column ``text``: its place ``at``, its
+    template words, as they are after the word ``before``, and its own words."""
+    words = F.split(template(F.concat(F.lit(before), "text")), r"\s+")
     split = texts.where(F.col("text").isNotNull()).select(
-        *keys, F.split(template(F.col("text")), r"\s+").alias("words"),
-        F.split("text", r"\s+").alias("own"))
-    return split.where(F.size("words") >= WINDOW).select(
-        "*", window_starts("words", WINDOW).alias("at")).select(
-        *keys, "at", F.slice("words", F.col("at") + 1, WINDOW).alias("window"),
-        F.slice("own", F.col("at") + 1, WINDOW).alias("own"))
+        *keys, (F.slice(words, 2, 1_000_000) if before else words).alias("words"),
+        F.split("text", r"\s+").alias("own"), F.explode(sizes).alias("size"))
+    return split.where(F.size("words") >= F.col("size")).select(
+        "*", window_starts("words", F.col("size")).alias("at")).select(
+        *keys, "size", "at", F.slice("words", F.col("at") + 1, F.col("size")).alias("window"),
+        F.slice("own", F.col("at") + 1, F.col("size")).alias("own"))
+
+
+def _slots() -> Column:
+    return F.array(F.lit(_NAME), F.lit(_UNIT), F.lit(_NUMBER))
+
+
+def _key(own: str) -> Column:
+    """What windows meet by: their template, or their own words if they are loose."""
+    return F.when(F.col("loose"), F.xxhash64(F.transform(own, _bare))).otherwise(F.col("hash"))
+
+
+def _bare(word: Column) -> Column:
+    return F.lower(F.regexp_replace(word, r"^\p{Punct}+|\p{Punct}+$", ""))
+
+
+def _item_windows(benchmark: DataFrame, whole: int) -> DataFrame:
+    """The windows of all items; one of up to ``whole`` words is a single window.
+
+    What stands before an item decides whether its first word counts as a name
+    or a unit, so each form of that word has its windows.  ``loose`` windows are
+    mostly placeholders, and their ``key`` is made of the item's own words.
+    """
+    items = benchmark.select("item_id", F.regexp_replace(
+        "text", r"^\s+|\s+\z", "").alias("text")).where("text != ''").distinct().withColumn(
+        "item_words", F.size(F.split("text", r"\s+"))).withColumn(
+        "first", F.get(F.split(template(F.col("text")), r"\s+"), 0))
+    sizes = F.array(F.when(F.col("item_words") <= whole, F.col("item_words")).otherwise(WINDOW))
+    # Units are written small after a number.
+    small = items.withColumn("text", F.concat(F.lower(F.left("text", F.lit(1))), F.expr("substr(text, 2)")))
+    forms = [_windows(texts, ["item_id", "item_words", "first"], sizes, before)
+             for texts, before in ((items, ""), (items, "a "), (small, "0 "))]
+    plain = F.size(F.filter("window", lambda w: ~F.array_contains(_slots(), w)))
+    return forms[0].union(forms[1]).union(forms[2]).distinct().select(
+        "item_id", "item_words", "first", "size", F.col("at").alias("item_at"),
+        F.col("window").alias("item_window"), F.col("own").alias("item_own"),
+        F.xxhash64("window").alias("hash"), (2 * plain <= F.col("size")).alias("loose")
+    ).withColumn("key", _key("item_own"))
 
 
 def benchmark_copies(docs: DataFrame, benchmark: DataFrame, least_words: int = 13) -> DataFrame:
@@ -53,38 +91,41 @@ def benchmark_copies(docs: DataFrame, benchmark: DataFrame, least_words: int = 1
     Documents and ``benchmark(item_id, text)`` are reduced to templates with
     placeholders for numbers, names and units.  Their windows of eight words
     meet in a hash join, and hits are grouped by offset.  An item counts when
-    windows on one offset cover ``least_words`` of its words, or all of a
-    shorter item, and each value in its slots was always replaced by the same
-    one.  ``changed_slots`` counts the slots with another value.
+    windows on one offset cover ``least_words`` of its words, and each value in
+    its slots was always replaced by the same one.  A shorter item is one window
+    and has to be there whole.  Where half of a window or more is placeholders,
+    the document's own words must be the item's.  ``changed_slots`` counts the
+    slots with another value.
 
-    Null texts, and texts and items under eight words, match nothing.  Rows
+    Null and empty texts and items match nothing.  Rows
     repeated exactly give one result; extra columns are ignored.
     """
-    slots = F.array(F.lit(_NAME), F.lit(_UNIT), F.lit(_NUMBER))
-    items = benchmark.select("item_id", "text").distinct().withColumn(
-        "item_words", F.size(F.split("text", r"\s+")))
-    known = stored(_windows(items, ["item_id", "item_words"]).where(
-        F.size(F.filter("window", lambda w: ~F.array_contains(slots, w))) > WINDOW // 2
-    ).select("item_id", "item_words", F.col("at").alias("item_at"),
-             F.col("window").alias("item_window"), F.col("own").alias("item_own"),
-             F.xxhash64("window").alias("hash")), "benchmark-windows")
-    hits = _windows(docs.select(row_id().alias("row"), "text"), ["row"]).withColumn(
-        "hash", F.xxhash64("window")).join(bounded_broadcast(known), "hash").where(
-        F.col("window") == F.col("item_window"))
+    known = stored(_item_windows(benchmark, max(least_words, WINDOW)), "benchmark-windows")
+    sizes = [row["size"] for row in known.select("size").distinct().collect()]
+    templates = known.select("hash", "loose").distinct()
+    hits = _windows(docs.select(row_id().alias("row"), "text"), ["row"],
+                    F.array(*map(F.lit, sizes)).cast("array<int>")).drop("size").withColumn(
+        "hash", F.xxhash64("window")).join(bounded_broadcast(templates), "hash").select(
+        "row", "at", "window", "own", _key("own").alias("key")).join(
+        bounded_broadcast(known.drop("hash")), "key").where(
+        (F.col("window") == F.col("item_window"))
+        & (~F.col("loose") | (F.transform("own", _bare) == F.transform("item_own", _bare)))
+        & ((F.col("item_at") > 0) | (F.get("window", 0) == F.col("first"))
+           | (_bare(F.get("own", 0)) == _bare(F.get("item_own", 0)))))
 
     def value(word: Column) -> Column:
         return F.lower(F.regexp_replace(word, r"[^\p{L}\p{N}]", ""))
 
     pairs = F.filter(F.transform("window", lambda w, i: F.struct(
         w.alias("slot"), value(F.get("item_own", i)).alias("old"),
-        value(F.get("own", i)).alias("new"))), lambda p: F.array_contains(slots, p["slot"]))
-    runs = hits.select("row", "item_id", "item_words", "item_at",
+        value(F.get("own", i)).alias("new"))), lambda p: F.array_contains(_slots(), p["slot"]))
+    runs = hits.select("row", "item_id", "item_words", "size", "item_at",
                        (F.col("at") - F.col("item_at")).alias("offset"), pairs.alias("pairs")
-                       ).groupBy("row", "item_id", "item_words", "offset").agg(
+                       ).groupBy("row", "item_id", "item_words", "size", "offset").agg(
         F.collect_set("item_at").alias("places"),
         F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
     covered = F.size(F.array_distinct(F.flatten(F.transform(
-        "places", lambda p: F.sequence(p, p + WINDOW - 1)))))
+        "places", lambda p: F.sequence(p, p + F.col("size") - 1)))))
     return runs.withColumn("words", covered).where(
         (F.col("words") >= F.least(F.lit(least_words), "item_words"))
         & (F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: F.struct(
