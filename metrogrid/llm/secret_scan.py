@@ -3,6 +3,7 @@ secret would stand."""
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Iterator
 
@@ -26,12 +27,13 @@ PATTERNS = (
 _LONG_HEX = re.compile(r"[0-9a-f]{16,}")
 _ASSIGN_HINTS = ("passw", "secret", "token", "api")
 
-#: Where a secret is likely to follow, and what could be one.
-_CONTEXT = re.compile(
-    r"""(?:key|auth|bearer|credential|private|signature|passphrase|pwd)[a-z_]{0,20}["']?"""
-    r"""[\x20\t]*[:=]?[\x20\t]*["']?([A-Za-z0-9+/_=-]{16,})""", re.I | re.A)
-_CONTEXT_HINTS = ("key", "auth", "bearer", "credential", "private", "signature", "passphrase",
-                  "pwd")
+#: Words that a secret is likely to follow, how many characters later it may
+#: start, and what could be one.
+_SENSITIVE = re.compile("key|auth|bearer|credential|private|signature|passphrase|pwd|"
+                        "password|passwd|secret|token", re.I | re.A)
+NEAR = 40
+LEAST = 16
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % LEAST)
 #: Words that code and settings are full of; they compress to almost nothing.
 IDENTIFIERS = (
     "public private protected static final class function return import export default const "
@@ -67,13 +69,31 @@ def find_secrets(text: str, novelty: Novelty, least: float = 0.65, around: int =
         pattern = _LONG_HEX if kind == "hex" else pattern
         spans += [(m.start(), m.end(), kind) for m in pattern.finditer(text)
                   if len(m[group]) >= length]
-    if any(h in low for h in _CONTEXT_HINTS):
-        fixed = sorted(spans)
-        for m in _CONTEXT.finditer(text):
-            start, end = m.span(1)
-            if any(s < end and start < e for s, e, _ in fixed):
+    return spans + _novel(text, spans, novelty, least, around)
+
+
+def _novel(text: str, fixed: list[tuple[int, int, str]], novelty: Novelty, least: float, around: int
+           ) -> list[tuple[int, int, str]]:
+    """Novel strings, or their ends, that start shortly after a sensitive word."""
+    runs = [m.span() for m in _CANDIDATE.finditer(text)]
+    spans, first, measured = [], 0, {}
+    for word in _SENSITIVE.finditer(text) if runs else ():
+        while first < len(runs) and runs[first][1] <= word.end():
+            first += 1
+        for start, end in itertools.takewhile(
+                lambda r: r[0] <= word.end() + NEAR, itertools.islice(runs, first, None)):
+            start = max(start, word.end())
+            while start < end and text[start] == "=":
+                start += 1
+            # A very long run full of such words is measured again at half its length.
+            if end - start < LEAST or end in measured and (
+                    start == measured[end] or end - start > max(1000, (end - measured[end]) // 2)):
                 continue
-            if novelty(text[max(0, start - around):start], m[1], text[end:end + around]) >= least:
+            if any(s < end and start < e for s, e, _ in itertools.chain(fixed, spans)):
+                continue
+            measured[end] = start
+            if novelty(text[max(0, start - around):start], text[start:end],
+                       text[end:end + around]) >= least:
                 spans.append((start, end, "novel"))
     return spans
 
@@ -83,7 +103,7 @@ def secret_spans(docs: DataFrame, least_novelty: float = 0.65, identifiers: str
     """``doc_id`` and ``spans``, an array of ``(start, end, kind)`` for every document.
 
     Kinds ``assign``, ``access`` and ``hex`` come from fixed patterns; ``novel``
-    marks strings after a sensitive word whose marginal zstandard size, against
+    marks strings shortly after a sensitive word whose marginal zstandard size, against
     the text around them and a dictionary of identifiers, is at least
     ``least_novelty`` bytes a character.  Null and empty texts have no spans,
     repeated rows are scanned alike, and extra columns are ignored.
