@@ -29,21 +29,45 @@ NOTICES = {
     "provided that the following conditions are met": "bsd",
     "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-2",
     "licensed under a creative commons attribution 4 0 international license": "cc-by",
+    # The header of source files, whatever version it goes on to name.
+    "under the terms of the gnu general public license as published by the free software "
+    "foundation": "gpl",
+    "under the terms of the gnu lesser general public license as published by the free software "
+    "foundation": "lgpl",
+    "under the terms of the gnu affero general public license as published by the free software "
+    "foundation": "agpl",
 }
 
 
-def _templates(spark, phrases: dict[str, str], notices: dict[str, str]) -> DataFrame:
+def _grams(text: str) -> list[tuple[str, ...]]:
+    words = text.split()
+    return [tuple(words[i:i + GRAM]) for i in range(len(words) - GRAM + 1)]
+
+
+def _telling(text: str, notices: dict[str, str], least: float) -> list[int]:
+    """The k-grams that tell a notice from those of other labels that could pass
+    for it; all of them if there is no such notice."""
+    grams, others = _grams(text), set()
+    for other, label in notices.items():
+        known = set(_grams(other))
+        if label != notices[text] and sum(g in known for g in grams) >= least * len(grams):
+            others |= known
+    return [i for i, g in enumerate(grams) if g not in others] or list(range(len(grams)))
+
+
+def _templates(spark, phrases: dict[str, str], notices: dict[str, str], least: float) -> DataFrame:
     """One row for each k-gram of each template."""
     rows = []
     for n, (text, label, exact) in enumerate(
             [(t, k, True) for t, k in phrases.items()] + [(t, k, False) for t, k in notices.items()]):
-        words = text.split()
-        if len(words) < GRAM:
+        if len(text.split()) < GRAM:
             raise ValueError(f"a template needs {GRAM} words or more: {text!r}")
-        grams = len(words) - GRAM + 1
-        rows += [(n, label, exact, grams, i, words[i:i + GRAM]) for i in range(grams)]
+        grams = _grams(text)
+        telling = range(len(grams)) if exact else _telling(text, notices, least)
+        rows += [(n, label, exact, len(grams), i, list(g), i in telling) for i, g in enumerate(grams)]
     table = spark.createDataFrame(
-        rows, "template int, label string, phrase boolean, grams int, at int, gram array<string>")
+        rows, "template int, label string, phrase boolean, grams int, at int, gram array<string>, "
+        "telling boolean")
     return table.withColumn("gram_hash", F.xxhash64("gram"))
 
 
@@ -56,11 +80,12 @@ def license_matches(docs: DataFrame, phrases: dict[str, str] | None = None,
     Rolling k-gram hashes of all words meet the templates' k-grams in a join,
     hits are counted by diagonal (position in the text less that in the
     template), diagonals at most ``drift`` apart are merged, and the share of
-    the template's k-grams found is checked.  A phrase must stand there whole,
-    and a longer notice with its last words.
+    the template's k-grams found is checked.  A phrase must stand there whole.
+    Of a notice that differs from another in few words, such as the version, some
+    of these must be there.
     """
     templates = _templates(docs.sparkSession, PHRASES if phrases is None else phrases,
-                           NOTICES if notices is None else notices)
+                           NOTICES if notices is None else notices, least)
     words = docs.select("doc_id", row_key().alias("text_key"), license_words().alias("words"))
     hits = words.where(F.size("words") >= GRAM).select(
         "*", window_starts("words", GRAM).alias("pos")).select(
@@ -69,7 +94,7 @@ def license_matches(docs: DataFrame, phrases: dict[str, str] | None = None,
         F.broadcast(templates), "gram_hash").where(F.col("found") == F.col("gram"))
     keys = ["doc_id", "text_key", "template", "label", "phrase", "grams"]
     diagonals = hits.groupBy(*keys, (F.col("pos") - F.col("at")).alias("diagonal")).agg(
-        F.collect_set("at").alias("at"))
+        F.collect_set("at").alias("at"), F.max("telling").alias("telling"))
     exact = diagonals.where(F.col("phrase") & (F.size("at") == F.col("grams"))).select(
         "doc_id", "text_key", "label", "phrase", F.col("diagonal").alias("first_word"),
         F.lit(1.0).alias("cover"))
@@ -78,10 +103,10 @@ def license_matches(docs: DataFrame, phrases: dict[str, str] | None = None,
         "new", (F.col("diagonal") - F.lag("diagonal", 1, -1_000_000).over(along) > drift).cast("int")
     ).withColumn("span", F.sum("new").over(along)).groupBy(*keys, "span").agg(
         F.min("diagonal").alias("first_word"),
-        F.array_distinct(F.flatten(F.collect_list("at"))).alias("at"))
-    # Many notices differ in the version at their end alone.
+        F.array_distinct(F.flatten(F.collect_list("at"))).alias("at"),
+        F.max("telling").alias("telling"))
     near = spans.withColumn("cover", F.size("at") / F.col("grams")).where(
-        (F.col("cover") >= least) & F.array_contains("at", F.col("grams") - 1)).select(
+        (F.col("cover") >= least) & F.col("telling")).select(
         "doc_id", "text_key", "label", "phrase", F.greatest("first_word", F.lit(0)), "cover")
     return exact.union(near)
 
