@@ -17,7 +17,7 @@ from metrogrid.llm.line_dedup import drop_repeated_lines
 from metrogrid.llm.packing import pack
 from metrogrid.llm.quality import fit_quality, score_quality
 from metrogrid.llm.similar_texts import similar_groups
-from metrogrid.llm.tables import stored
+from metrogrid.llm.tables import broadcast_within, row_id, stored
 from metrogrid.sources.tables import read_table
 
 
@@ -34,9 +34,21 @@ def drop_known_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The document of the smallest id in each group of near-duplicates."""
-    others = similar_groups(docs).where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(stored(others, "near-duplicates"), "doc_id", "left_anti").select(docs.columns)
+    """The document of the smallest id in each group of near-duplicates, and one row
+    of each repeated id and text."""
+    rows = docs.withColumn("_row", row_id())
+    # Texts that share an id are documents of their own, so each has a number.
+    number = F.when(F.col("doc_id").isNotNull(), F.xxhash64("_row"))
+    linked = similar_groups(rows.select(number.alias("doc_id"), "text")).where(
+        "component_id < doc_id").select(F.col("doc_id").alias("number"), "component_id").distinct()
+    linked = stored(linked, "linked-documents")
+    members = linked.union(linked.select("component_id", "component_id").distinct())
+    named = stored(rows.select("_row", number.alias("number")).distinct().join(
+        members, "number").select("_row", "component_id"), "near-duplicates")
+    first = stored(named.groupBy("component_id").agg(F.min("_row").alias("first")), "first-documents")
+    others = stored(named.join(broadcast_within(first, F.lit(3)), "component_id").where(
+        F.col("_row") > F.col("first")).select("_row"), "later-documents")
+    return rows.join(others, "_row", "left_anti").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
