@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrogrid.llm.decontamination import benchmark_copies
+from metrogrid.llm.filter_audit import failure_cells, filter_steps
 from metrogrid.llm.knn_join import top_inner_products
+from metrogrid.llm.language_id import fit_languages, identify_languages
 from metrogrid.llm.license_scan import license_report
 from metrogrid.llm.line_dedup import drop_repeated_lines
 from metrogrid.llm.packing import pack
@@ -21,13 +23,15 @@ from metrogrid.llm.quality import fit_quality, score_quality
 from metrogrid.llm.secret_scan import secret_spans
 from metrogrid.llm.sharding import ring_shards
 from metrogrid.llm.similar_texts import similar_groups
+from metrogrid.llm.token_alignment import align_tokens
 from metrogrid.sources.tables import read_table
 
 SHARDS = 8
 #: Scores from here on count as good text.
 GOOD = 0.7
-#: Tokenizer file in the folder named by the environment variable TOKENIZER_DIR.
+#: Tokenizer files in the folder named by the environment variable TOKENIZER_DIR.
 TOKENIZER = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
 
 
 def shard_documents_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -135,3 +139,26 @@ def nearest_vectors_job(spark: SparkSession, base_dir: str) -> DataFrame:
     ready = vectors.where(F.col("embedding").isNotNull() & finite).select(
         "vec_id", steps.alias("vector"))
     return top_inner_products(ready, ready.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def language_id_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, learned from the languages that four fifths
+    of them carry; ``near`` is false for texts unlike any learned one."""
+    held = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text", "lang", held.alias("held_out"))
+    model = fit_languages(docs.where(~F.coalesce("held_out", F.lit(False))))
+    return identify_languages(docs, model, ["doc_id", "held_out"])
+
+
+def filter_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five text filters remove from each language, in every order of them."""
+    return filter_steps(failure_cells(read_table(spark, base_dir, "documents"),
+                                      read_table(spark, base_dir, "labels")))
+
+
+def token_alignment_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which tokens of two tokenizers stand for the same text in each document, and
+    how many documents share those links."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], PIECES), "rb") as f:
+        model = f.read()
+    return align_tokens(read_table(spark, base_dir, "documents"), tokenizer_spec(), model)[0]

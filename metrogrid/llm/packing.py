@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -13,87 +11,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from metrogrid.llm.byte_tokens import byte_tokenizer
 from metrogrid.llm.tables import share_package, stored
 from metrogrid.llm.words import pieces
 
-#: A byte-level BPE tokenizer never joins bytes across these runs, so the ids
-#: of a text are those of its runs, one after another.
-_RUN = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]+(?=[\s.,;:!?])| ?[^\s]+|\s+(?!\S)|\s+")
-#: White space to Python but not to the tokenizer.
-_ODD_SPACE = re.compile("[\x1c-\x1f]")
-_CACHED_RUNS = 300_000
 
-
-def _id_type(tokenizer: Tokenizer) -> np.dtype:
+def _id_type(spec: str) -> np.dtype:
     """The narrower type that holds every id; it halves the table between the passes."""
-    return np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-
-
-class RunTokenizer:
-    """Token ids as little-endian bytes, remembering the ids of runs."""
-
-    def __init__(self, spec: str):
-        self.tokenizer = Tokenizer.from_str(spec)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-        self.kind = _id_type(self.tokenizer)
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, self.kind).tobytes() for x in found]
-
-    def _encode_runs(self, runs: list[str]) -> list[bytes]:
-        """The same for runs, a thousand in one call."""
-        groups, out = [runs[i:i + 1000] for i in range(0, len(runs), 1000)], []
-        for group, found in zip(groups, self.tokenizer.encode_batch(
-                groups, is_pretokenized=True, add_special_tokens=False)):
-            ids = np.array(found.ids, self.kind).tobytes()
-            cuts = (self.kind.itemsize * np.searchsorted(found.word_ids, np.arange(len(group) + 1))).tolist()
-            out += [ids[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
-        return out
-
-    def ids(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text; runs not seen before are encoded together."""
-        if len(self.known) > _CACHED_RUNS:
-            # The runs met first are the most frequent ones.
-            self.known = dict(islice(self.known.items(), _CACHED_RUNS // 2))
-        known, out, later = self.known, [], []
-        for text in texts:
-            if _ODD_SPACE.search(text) or any(s in text for s in self.special):
-                out.append(self._encode([text]))
-                continue
-            runs = _RUN.findall(text)
-            out.append(list(map(known.get, runs)))
-            if None in out[-1]:
-                later += [(out[-1], i, runs[i]) for i, x in enumerate(out[-1]) if x is None]
-        new = list({run for _, _, run in later})
-        known.update(zip(new, self._encode_runs(new)))
-        for parts, i, run in later:
-            parts[i] = known[run]
-        return [b"".join(parts) for parts in out]
-
-
-_TOKENIZERS: dict[int, RunTokenizer] = {}
-
-
-def _tokenizer(spec: str) -> RunTokenizer:
-    """One for each Python worker, kept between its tasks."""
-    key = hash(spec)
-    if key not in _TOKENIZERS:
-        _TOKENIZERS[key] = RunTokenizer(spec)
-    return _TOKENIZERS[key]
+    return np.dtype("<u2" if Tokenizer.from_str(spec).get_vocab_size() <= 1 << 16 else "<u4")
 
 
 def tokenized(docs: DataFrame, spec: str, end_id: int) -> DataFrame:
     """``doc_id``, its ``ids``, their number ``tokens``, and the place of the first
     one among the ids of its partition: ``part`` and ``part_start``."""
+    kind = _id_type(spec)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, at, tok = TaskContext.get().partitionId(), 0, _tokenizer(spec)
-        end = np.array([end_id], tok.kind).tobytes()
+        part, at, tokenizer = TaskContext.get().partitionId(), 0, byte_tokenizer(spec)
         for batch in (p for b in batches for p in pieces(b)):
-            ids = [x + end for x in tok.ids([t or "" for t in batch["text"].to_pylist()])]
-            sizes = np.array([len(x) // tok.kind.itemsize for x in ids], np.int64)
+            ids = [np.array([*tokenizer.ids(t or ""), end_id], kind).tobytes()
+                   for t in batch["text"].to_pylist()]
+            sizes = np.array([len(x) // kind.itemsize for x in ids], np.int64)
             starts = at + np.cumsum(sizes) - sizes
             at += int(sizes.sum())
             yield pa.RecordBatch.from_arrays(
@@ -151,5 +89,5 @@ def pack(docs: DataFrame, tokenizer_spec: str, length: int = 1024, end_id: int =
     placed = ids.join(F.broadcast(before), "part").select(
         "doc_id", (F.col("before") + F.col("part_start")).alias("at"), "ids")
     return placed.mapInArrow(
-        _cut(length, _id_type(Tokenizer.from_str(tokenizer_spec))), "doc_id long, start long, length long, ids binary, doc_tokens long, "
-                      "sequence_id long, offset long")
+        _cut(length, _id_type(tokenizer_spec)),
+        "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
