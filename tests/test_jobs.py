@@ -4,7 +4,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from metrogrid.operators.trajectories import CARD_ORDER, card_points, with_trip_origin
+from metrogrid.operators.trajectories import CARD_ORDER, card_points
 from metrogrid.plans import card_jobs, cluster_jobs, flow_jobs, graph_jobs, spatial_jobs
 from metrogrid.plans.common import classified_taps
 from metrogrid.sources.card_taps import geocoded_taps
@@ -102,14 +102,24 @@ def test_one_busy_card_is_ordered_and_linked(spark, small):
         cells = [*[r["cell"] for r in rows], None]
         want += [(day, i + 1, r["station"], *keys[i:i + 3], cells[i + 1])
                  for i, r in enumerate(rows)]
+    # Ranges of a few hundred rows, and batches smaller than that.
+    settings = {"spark.sql.shuffle.partitions": "13", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.execution.arrow.maxRecordsPerBatch": "50"}
+    old = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     points = card_points(taps)
+    for k, v in old.items():
+        spark.conf.set(k, v)
     got = [tuple(r) for r in points.select(
         "day", "seq", "station", "prev_key", "point_key", "next_key", "next_cell").collect()]
     assert sorted(got, key=lambda r: r[:2]) == sorted(want, key=lambda r: r[:2])
 
-    first = {r[0]: r[5] for r in want if r[1] == 1}
-    for r in with_trip_origin(points).collect():
-        assert r["origin_next_key"] == (None if r["seq"] == 1 else first[r["day"]])
+    first = {r["day"]: r for r in points.where("seq = 1").collect()}
+    for r in points.collect():
+        origin = first[r["day"]] if r["seq"] > 1 else {}
+        assert [r["origin_lon"], r["origin_lat"], r["origin_next_key"]] == [
+            origin[c] if origin else None for c in ("lon", "lat", "next_key")]
 
 
 def test_one_hour_of_origins_reads_the_stored_visits(spark, small, out_dir):
