@@ -1,4 +1,4 @@
-"""Clustering and regression models: k-means, canopy centres, linear models.
+"""Canopy centres and regression models.
 
 Model state (centres, weights) is small and lives on the driver; every pass
 over the data is a Spark job.
@@ -10,8 +10,6 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame, Window
@@ -21,65 +19,6 @@ from metrogrid.operators.spatial import splitting_axes
 from metrogrid.runtime import cut_lineage
 
 
-# -- k-means ------------------------------------------------------------------
-
-def fit_kmeans(vectors: DataFrame, k: int, max_iter: int, seed: int = 1,
-               features: str = "features", n_init: int = 1) -> list[list[float]]:
-    """Fit k-means (squared Euclidean, k-means|| start) and return the centres
-    sorted in ascending lexicographic order of their coordinates.
-
-    With ``n_init > 1`` the fit is repeated from that many seeded starts and
-    the one with the lowest training cost is kept, which guards against the
-    poor local optima of unevenly scaled features.
-    """
-    df = vectors.select(array_to_vector(F.col(features)).alias("_v"))
-    best, best_cost = None, None
-    for s in range(seed, seed + max(1, n_init)):
-        model = KMeans(k=k, maxIter=max_iter, seed=s, featuresCol="_v",
-                       initSteps=5, tol=1e-9).fit(df)
-        cost = model.summary.trainingCost
-        if best_cost is None or cost < best_cost:
-            best, best_cost = model, cost
-    centres = [list(map(float, c)) for c in best.clusterCenters()]
-    return sorted(centres)
-
-
-def _sq_dist(v: Column, centre: list[float]) -> Column:
-    c = F.array(*[F.lit(float(x)) for x in centre])
-    return F.aggregate(F.zip_with(v, c, lambda a, b: (a - b) * (a - b)),
-                       F.lit(0.0), lambda acc, t: acc + t)
-
-
-def assign_nearest(vectors: DataFrame, centres: list[list[float]],
-                   features: str = "features") -> DataFrame:
-    """Adds ``center_id`` (index into ``centres``, ties to the smaller) and
-    ``sq_dist``.  The centres are literals in the expression, so no join."""
-    best = F.least(*[F.struct(_sq_dist(F.col(features), c).alias("d"),
-                              F.lit(i).alias("i")) for i, c in enumerate(centres)])
-    return vectors.withColumn("_b", best).withColumns({
-        "center_id": F.col("_b.i"), "sq_dist": F.col("_b.d")}).drop("_b")
-
-
-def kmeans_cost(vectors: DataFrame, centres: list[list[float]],
-                features: str = "features") -> float:
-    r = assign_nearest(vectors, centres, features).agg(F.sum("sq_dist")).first()[0]
-    return float(r or 0.0)
-
-
-def kmeans_sweep(vectors: DataFrame, ks: list[int], max_iter: int, seed: int = 1,
-                 features: str = "features", n_init: int = 1) -> list[tuple[int, float]]:
-    """k-means cost for each k, fitting on a persisted copy of the vectors."""
-    cached = vectors.select(features).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        out = []
-        for k in ks:
-            centres = fit_kmeans(cached, k, max_iter, seed, features, n_init)
-            out.append((int(k), kmeans_cost(cached, centres, features)))
-        return out
-    finally:
-        cached.unpersist()
-
-
 # -- canopy -------------------------------------------------------------------
 
 def _sq(a: Column, b: Column) -> Column:

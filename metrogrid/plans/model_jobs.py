@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrogrid.operators import models as mo
+from metrogrid.operators.kmeans import assign_nearest, fit_kmeans
 from metrogrid.plans.common import written
 from metrogrid.runtime import cut_lineage, output_dir
 from metrogrid.sources.profiles import (APPLE_BRAND, complete_profiles, full_vectors,
@@ -35,19 +36,14 @@ def _full(spark: SparkSession, base_dir: str) -> DataFrame:
     return full_vectors(profile_fields(read_table(spark, base_dir, "profile_lines")))
 
 
-# Seeded k-means starts per fit; the lowest-cost one is kept.
-N_INIT = 5
-
-
 def segment_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                k: int = 10, max_iter: int = 10, seed: int = 1,
-                n_init: int = N_INIT) -> DataFrame:
+                k: int = 10, max_iter: int = 10, seed: int = 1) -> DataFrame:
     """Ten k-means segments of the 23-wide usage vectors; every profiled device
     is tagged with the name ('0'-'9', by sorted centre) of its nearest centre.
     The tags are merged into the stored segment lookup."""
     vecs = cut_lineage(_usage(spark, base_dir))
-    centres = mo.fit_kmeans(vecs, k, max_iter, seed, n_init=n_init)
-    tagged = mo.assign_nearest(vecs, centres)
+    centres, _ = fit_kmeans(vecs, [k], max_iter, seed)[k]
+    tagged = assign_nearest(vecs, centres)
     cl = F.array(*[F.array(*[F.lit(x) for x in c]) for c in centres])
     out = tagged.select("device_id", F.col("center_id").cast("string").alias("segment"),
                         F.get(cl, F.col("center_id")).alias("center"))
@@ -62,20 +58,20 @@ def segment_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
 
 
 def kmeans_sweep_job(spark: SparkSession, base_dir: str, max_iter: int = 30,
-                     seed: int = 1, n_init: int = N_INIT) -> DataFrame:
+                     seed: int = 1) -> DataFrame:
     """k-means cost for each k of the sweep on the 29-wide profile vectors."""
-    rows = mo.kmeans_sweep(cut_lineage(_full(spark, base_dir)), SWEEP_KS, max_iter, seed,
-                           n_init=n_init)
-    return spark.createDataFrame(rows, "k int, cost double")
+    fits = fit_kmeans(_full(spark, base_dir), SWEEP_KS, max_iter, seed)
+    return spark.createDataFrame([(k, cost) for k, (_, cost) in sorted(fits.items())],
+                                 "k int, cost double")
 
 
 def kmeans_centers_job(spark: SparkSession, base_dir: str, k: int = 10,
-                       max_iter: int = 30, seed: int = 1, n_init: int = N_INIT) -> DataFrame:
+                       max_iter: int = 30, seed: int = 1) -> DataFrame:
     """Subscriber cluster centres (29-wide) numbered by sorted coordinates,
     with the number of vectors nearest to each."""
     vecs = cut_lineage(_full(spark, base_dir))
-    centres = mo.fit_kmeans(vecs, k, max_iter, seed, n_init=n_init)
-    members = mo.assign_nearest(vecs, centres).groupBy("center_id").agg(
+    centres, _ = fit_kmeans(vecs, [k], max_iter, seed)[k]
+    members = assign_nearest(vecs, centres).groupBy("center_id").agg(
         F.count(F.lit(1)).alias("members"))
     cl = spark.createDataFrame([(i, c) for i, c in enumerate(centres)],
                                "center_id int, center array<double>")

@@ -12,6 +12,7 @@ from metrogrid.operators import catchment as ct
 from metrogrid.operators import flows as fl
 from metrogrid.operators import graph as g
 from metrogrid.operators import models as mo
+from metrogrid.operators.kmeans import assign_nearest, fit_kmeans
 from metrogrid.operators import spatial as sp
 from metrogrid.operators.trajectories import point_documents, point_key
 from metrogrid.sources.profiles import full_vectors, profile_fields, usage_vectors
@@ -202,9 +203,9 @@ def test_kmeans_finds_separate_groups(spark):
     spots = [(0.0, 0.0), (50.0, 0.0), (0.0, 50.0)]
     rows = [([x + rnd.random(), y + rnd.random()],) for x, y in spots for _ in range(40)]
     df = spark.createDataFrame(rows, "features array<double>")
-    centres = mo.fit_kmeans(df, 3, 20, n_init=3)
+    centres, cost = fit_kmeans(df, [3], 20)[3]
     assert [[round(c - 0.5, -1) for c in centre] for centre in centres] == [
         [0.0, 0.0], [0.0, 50.0], [50.0, 0.0]]
-    assert sorted(r["count"] for r in mo.assign_nearest(df, centres).groupBy(
+    assert sorted(r["count"] for r in assign_nearest(df, centres).groupBy(
         "center_id").count().collect()) == [40, 40, 40]
-    assert mo.kmeans_cost(df, centres) < 120 * 0.5
+    assert cost < 120 * 0.5
