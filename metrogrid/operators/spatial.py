@@ -11,15 +11,15 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metrogrid.runtime import bounded_broadcast, cut_lineage
+from metrogrid.runtime import bounded_broadcast
 
 _WIDEN = 1.0 + 1e-9
 
 
-def _finite(*cols: Column) -> Column:
+def finite(*cols: Column) -> Column:
     cond = F.lit(True)
     for c in cols:
         cond = cond & c.isNotNull() & (F.abs(c) < F.lit(float("inf")))
@@ -64,7 +64,7 @@ def eps_neighbor_pairs(points: DataFrame, eps: float, x: str = "lon", y: str = "
     more = [f"{carry}_a", f"{carry}_b"] if carry else []
     pts = points.select(F.col(x).alias("xa"), F.col(y).alias("ya"),
                         *[F.col(carry).alias(c) for c in more[:1]]).where(
-        _finite(F.col("xa"), F.col("ya")))
+        finite(F.col("xa"), F.col("ya")))
     a = pts.withColumns({"_tx": F.floor(F.col("xa") / s), "_ty": F.floor(F.col("ya") / s)})
     b = _explode_offsets(
         pts.select(F.col("xa").alias("xb"), F.col("ya").alias("yb"),
@@ -191,7 +191,7 @@ def boxes_around(df: DataFrame, key: str, half_width: float,
 
 def _box_tiles(boxes: DataFrame, tile: float) -> DataFrame:
     t = F.lit(tile)
-    ok = _finite(F.col("xmin"), F.col("xmax"), F.col("ymin"), F.col("ymax")) & (
+    ok = finite(F.col("xmin"), F.col("xmax"), F.col("ymin"), F.col("ymax")) & (
         F.col("xmin") <= F.col("xmax")) & (F.col("ymin") <= F.col("ymax"))
     return (
         boxes.where(ok)
@@ -223,7 +223,7 @@ def box_contains_join(boxes: DataFrame, entries: DataFrame, strict: bool = False
     tile = _box_tile_size(boxes)
     bt = bounded_broadcast(_box_tiles(boxes, tile))
     t = F.lit(tile)
-    pts = entries.where(_finite(F.col(x), F.col(y))).withColumns({
+    pts = entries.where(finite(F.col(x), F.col(y))).withColumns({
         "_tx": F.floor(F.col(x) / t), "_ty": F.floor(F.col(y) / t)})
     j = pts.join(bt, ["_tx", "_ty"], "inner")
     if strict:
@@ -271,87 +271,3 @@ def box_aggregate(boxes: DataFrame, entries: DataFrame, key: str,
     per_box = inside.groupBy(key).agg(*aggs)
     out = boxes.select(key).join(per_box, key, "left")
     return out.fillna(zero)
-
-
-# -- nearest neighbours -------------------------------------------------------
-
-def knn_join(queries: DataFrame, entries: DataFrame, k: int, qx: str = "lon",
-             qy: str = "lat", ex: str = "ex", ey: str = "ey", eid: str = "entry_id",
-             max_rounds: int = 64) -> DataFrame:
-    """The ``k`` nearest entries to each distinct query point, nearest first.
-
-    Returns the query columns plus ``rank, {eid}, distance`` (planar), ties
-    broken by the entry id.  A widening tile search: in round ``j`` each
-    unfinished query looks at entries within ``2^j`` tile rings; it is finished
-    once it has ``k`` candidates (or all entries) and its ``k``-th distance is
-    within the radius already searched.  Unfinished queries double the radius;
-    the search stops by the data's extent.  ``k < 1`` gives no rows.
-    """
-    spark = queries.sparkSession
-    q = cut_lineage(queries.select(qx, qy).where(_finite(F.col(qx), F.col(qy))).distinct())
-    e = entries.select(F.col(ex).alias("_ex"), F.col(ey).alias("_ey"),
-                       F.col(eid).alias("_eid")).where(_finite(F.col("_ex"), F.col("_ey")))
-    schema_cols = [qx, qy, "rank", eid, "distance"]
-    empty = q.select(qx, qy, F.lit(0).alias("rank"), F.lit(None).cast("string").alias(eid),
-                     F.lit(0.0).alias("distance")).limit(0)
-    if k < 1:
-        return empty.select(*schema_cols)
-    st = e.agg(F.count(F.lit(1)).alias("n"), F.min("_ex"), F.max("_ex"),
-               F.min("_ey"), F.max("_ey")).first()
-    n_e = st[0]
-    if n_e == 0:
-        return empty.select(*schema_cols)
-    qs = q.agg(F.min(qx), F.max(qx), F.min(qy), F.max(qy)).first()
-    if qs[0] is None:
-        return empty.select(*schema_cols)
-    xs = [v for v in (st[1], st[2], qs[0], qs[1])]
-    ys = [v for v in (st[3], st[4], qs[2], qs[3])]
-    span = max(max(xs) - min(xs), max(ys) - min(ys), 1e-9)
-    # Tile side: about one entry per tile on average over the entries' box.
-    area = max((st[2] - st[1]) * (st[4] - st[3]), span * span * 1e-6)
-    side = max(math.sqrt(area / n_e), span * 1e-6)
-    t = F.lit(side)
-    e_t = e.withColumns({"_tx": F.floor(F.col("_ex") / t),
-                         "_ty": F.floor(F.col("_ey") / t)})
-    e_t = bounded_broadcast(e_t)
-    need = min(k, n_e)
-    pending = q
-    done = []
-    reach = 1
-    full = span / side + 2
-    for _ in range(max_rounds):
-        last = reach >= full
-        qt = pending.withColumns({"_qx": F.floor(F.col(qx) / t),
-                                  "_qy": F.floor(F.col(qy) / t)})
-        rng = F.sequence(F.lit(-reach), F.lit(reach))
-        qt = (qt.withColumn("_dx", F.explode(rng)).withColumn("_dy", F.explode(rng))
-                .withColumns({"_tx": F.col("_qx") + F.col("_dx"),
-                              "_ty": F.col("_qy") + F.col("_dy")}))
-        cand = qt.join(e_t, ["_tx", "_ty"], "inner").withColumn(
-            "distance", F.sqrt(F.pow(F.col(qx) - F.col("_ex"), 2)
-                               + F.pow(F.col(qy) - F.col("_ey"), 2)))
-        w = Window.partitionBy(qx, qy).orderBy("distance", "_eid")
-        ranked = cand.withColumn("rank", F.row_number().over(w)).where(
-            F.col("rank") <= k)
-        # Searched radius: every entry closer than reach * side is in the rings.
-        radius = reach * side
-        ranked = cut_lineage(ranked)
-        stats = ranked.groupBy(qx, qy).agg(
-            F.count(F.lit(1)).alias("_n"), F.max("distance").alias("_kd"))
-        ok = stats.where((F.col("_n") >= need) & (F.col("_kd") <= F.lit(radius)))
-        if last:
-            ok = stats
-        finished = ranked.join(ok.select(qx, qy), [qx, qy], "left_semi")
-        done.append(finished.select(qx, qy, "rank", F.col("_eid").alias(eid), "distance"))
-        if last:
-            break
-        pending = cut_lineage(pending.join(ok.select(qx, qy), [qx, qy], "left_anti"))
-        if pending.isEmpty():
-            break
-        reach *= 2
-    else:
-        raise RuntimeError(f"neighbour search did not finish in {max_rounds} rounds")
-    out = done[0]
-    for d in done[1:]:
-        out = out.unionByName(d)
-    return out.select(*schema_cols)

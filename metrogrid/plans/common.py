@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metrogrid.runtime import output_dir
+from metrogrid.runtime import output_dir, spread
 from metrogrid.sources import card_taps as taps_src
 from metrogrid.sources.segments import current_segments
 from metrogrid.sources.stores import write_table
@@ -31,7 +31,7 @@ def segment_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def classified_taps(spark: SparkSession, base_dir: str) -> DataFrame:
-    return taps_src.classify_taps(read_table(spark, base_dir, "card_taps"),
+    return taps_src.classify_taps(spread(read_table(spark, base_dir, "card_taps")),
                                   read_table(spark, base_dir, "station_coords"))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from metrogrid.functions.grid import CITY_GRID
 from metrogrid.operators import spatial as sp
+from metrogrid.operators.nearest import knn_join
 from metrogrid.plans.common import grid_pings, parsed_tracks
 from metrogrid.sources.gazetteer import resolved_stations
 from metrogrid.sources.profiles import profile_fields
@@ -100,7 +101,7 @@ def _stations_as_entries(spark: SparkSession, base_dir: str) -> DataFrame:
 def nearest_join_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nearest station to every distinct in-grid phone position."""
     q = grid_pings(spark, base_dir).select("lon", "lat")
-    r = sp.knn_join(q, _stations_as_entries(spark, base_dir), 1)
+    r = knn_join(q, _stations_as_entries(spark, base_dir), 1)
     return r.select("lon", "lat", F.col("entry_id").alias("station_key"), "distance")
 
 
@@ -108,7 +109,7 @@ def knn_join_job(spark: SparkSession, base_dir: str, k: int = 3, hour: int = 8
                  ) -> DataFrame:
     """The ``k`` nearest stations to every distinct phone position at ``hour``."""
     q = _noon_pings(spark, base_dir, hour).select("lon", "lat")
-    r = sp.knn_join(q, _stations_as_entries(spark, base_dir), k)
+    r = knn_join(q, _stations_as_entries(spark, base_dir), k)
     return r.select("lon", "lat", F.col("rank").cast("int").alias("rank"),
                     F.col("entry_id").alias("station_key"), "distance")
 

@@ -107,21 +107,6 @@ def test_eps_pairs_and_neighbor_counts(spark):
         assert nc[p] == (pts.count(p), n)
 
 
-def test_knn_matches_brute_force(spark):
-    rnd = random.Random(5)
-    q = [(round(rnd.uniform(0, 1), 3), round(rnd.uniform(0, 1), 3)) for _ in range(60)]
-    e = [(round(rnd.uniform(0.2, 0.6), 3), round(rnd.uniform(0.1, 0.9), 3), f"s{i:03d}")
-         for i in range(25)]
-    qd = spark.createDataFrame(q, "lon double, lat double")
-    ed = spark.createDataFrame(e, "ex double, ey double, entry_id string")
-    got = {(r.lon, r.lat, r["rank"]): r.entry_id for r in sp.knn_join(qd, ed, 3).collect()}
-    for p in set(q):
-        ranked = sorted(e, key=lambda t: (math.hypot(p[0] - t[0], p[1] - t[1]), t[2]))[:3]
-        for k, t in enumerate(ranked, start=1):
-            assert got[(p[0], p[1], k)] == t[2]
-    assert sp.knn_join(qd, ed, 0).count() == 0
-
-
 def test_boxes(spark):
     boxes = spark.createDataFrame([("q", 0.0, 2.0, 0.0, 2.0)],
                                   "site string, xmin double, xmax double, ymin double, ymax double")
