@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metrogrid.runtime import stored
+from metrogrid.runtime import share_package, stored
 
 #: Vectors in the weighted sample, about; all of them if there are no more.
 SAMPLE = 20_000
@@ -150,6 +150,7 @@ def fit_kmeans(vectors: DataFrame, ks: list[int], rounds: int, seed: int = 1,
     ``starts`` times on the weighted sample, one task for each fit.  With fewer
     distinct vectors than ``k`` there are fewer centres; without vectors, none.
     """
+    share_package(vectors.sparkSession)
     counted = stored(vectors.where(F.col(features).isNotNull()).groupBy(
         F.col(features).cast("array<double>").alias("v")).agg(F.count("*").alias("n")), "vectors")
     points, weights = weighted_sample(counted, sample, seed)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metrogrid.operators.spatial import finite
-from metrogrid.runtime import bounded_broadcast, stored
+from metrogrid.runtime import bounded_broadcast, share_package, stored
 
 #: Points that the quadtree is built from, of entries and of queries, about.
 SAMPLE = 100_000
@@ -102,6 +102,7 @@ def knn_join(queries: DataFrame, entries: DataFrame, k: int, qx: str = "lon",
     some hundred thousand entries this number grows with them, and a query far
     from everything but one dense spot meets all of that spot.
     """
+    share_package(queries.sparkSession)
     q = stored(queries.select(F.col(qx).cast("double").alias("qx"), F.col(qy).cast("double").alias("qy")).where(
         finite(F.col("qx"), F.col("qy"))).distinct(), "query-points")
     # Of entries at one position, only the first k ids can be among the nearest.

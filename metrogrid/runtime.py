@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -82,6 +83,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers import this package from the folder it lies in here, and
+    hand memory back as soon as they free it: workers outlive their tasks."""
+    env = spark.sparkContext.environment
+    folder = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    if folder not in env.get("PYTHONPATH", "").split(os.pathsep):
+        env["PYTHONPATH"] = os.pathsep.join(filter(None, [folder, env.get("PYTHONPATH")]))
+    env.setdefault("MALLOC_MMAP_THRESHOLD_", str(4 << 20))
+    env.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a compressed table in the shared scratch folder and read
     it back: the lineage ends there, and a lost executor loses nothing."""
