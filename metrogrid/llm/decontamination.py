@@ -11,6 +11,8 @@ from metrogrid.runtime import bounded_broadcast
 
 #: Words in a window.
 WINDOW = 8
+#: Shorter items are everyday phrases that say nothing about where a text is from.
+LEAST_ITEM = 4
 #: Placeholders: private-use characters for names and units, 0 for numbers.
 _NAME, _UNIT, _NUMBER = "", "", "0"
 _UNITS = ("%|mm|cm|m|km|g|kg|mg|t|l|ml|s|sec|min|h|hours?|minutes?|seconds?|days?|weeks?|months?|"
@@ -39,7 +41,7 @@ def _windows(texts: DataFrame, keys: list[str], sizes: Column, before: str = "")
     template words, as they are after the word ``before``, and its own words."""
     words = F.split(template(F.concat(F.lit(before), "text")), r"\s+")
     split = texts.where(F.col("text").isNotNull()).select(
-        *keys, (F.slice(words, 2, 1_000_000) if before else words).alias("words"),
+        *keys, (F.slice(words, 2, F.size(words)) if before else words).alias("words"),
         F.split("text", r"\s+").alias("own"), F.explode(sizes).alias("size"))
     return split.where(F.size("words") >= F.col("size")).select(
         "*", window_starts("words", F.col("size")).alias("at")).select(
@@ -69,7 +71,7 @@ def _item_windows(benchmark: DataFrame, whole: int) -> DataFrame:
     """
     items = benchmark.select("item_id", F.regexp_replace(
         "text", r"^\s+|\s+\z", "").alias("text")).where("text != ''").distinct().withColumn(
-        "item_words", F.size(F.split("text", r"\s+"))).withColumn(
+        "item_words", F.size(F.split("text", r"\s+"))).where(F.col("item_words") >= LEAST_ITEM).withColumn(
         "first", F.get(F.split(template(F.col("text")), r"\s+"), 0))
     sizes = F.array(F.when(F.col("item_words") <= whole, F.col("item_words")).otherwise(WINDOW))
     # Units are written small after a number.
@@ -93,7 +95,8 @@ def benchmark_copies(docs: DataFrame, benchmark: DataFrame, least_words: int = 1
     meet in a hash join, and hits are grouped by offset.  An item counts when
     windows on one offset cover ``least_words`` of its words, and each value in
     its slots was always replaced by the same one.  A shorter item is one window
-    and has to be there whole.  Where half of a window or more is placeholders,
+    and has to be there whole; one of fewer than ``LEAST_ITEM`` words is left out.
+    Where half of a window or more is placeholders,
     the document's own words must be the item's.  ``changed_slots`` counts the
     slots with another value.
 
@@ -139,7 +142,8 @@ def benchmark_copies(docs: DataFrame, benchmark: DataFrame, least_words: int = 1
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The documents that contain no benchmark item, with all their columns."""
-    found = benchmark_copies(docs, benchmark, **options).select(
+    found = stored(benchmark_copies(docs, benchmark, **options).select(
         F.struct(F.col("doc_id").alias("doc"), F.col("text_key").alias("key")).alias("_row")
-    ).distinct()
-    return docs.withColumn("_row", row_id()).join(found, "_row", "left_anti").drop("_row")
+    ).distinct(), "benchmark-documents")
+    # Few documents are found, so the texts need not be shuffled to leave them out.
+    return docs.withColumn("_row", row_id()).join(bounded_broadcast(found), "_row", "left_anti").drop("_row")

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metrogrid.llm.tables import broadcast_within, share_package, stored
+from metrogrid.llm.tables import share_package, stored
 from metrogrid.llm.words import (find_words, mix, ngrams, pieces, text_bytes, window_rows,
                                  word_hashes)
 
@@ -96,17 +96,18 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     copies = whole.join(whole.groupBy("words").agg(F.min("doc_id").alias("first")), "words"
                         ).where("doc_id > first").select("doc_id").distinct()
     marks = stored(texts.mapInArrow(_marks(length), "doc_id long, mark long"), "passage-marks")
-    shared = marks.groupBy("mark").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")
-                                       ).where("a < b").select("mark")
+    # Stored, so that adaptive execution can split the join at a very common mark.
+    shared = stored(marks.groupBy("mark").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")
+                                              ).where("a < b").select("mark"), "common-marks")
     # The first copy speaks for all copies of a text.
     by_doc = stored(marks.join(shared, "mark").groupBy("doc_id").agg(
         F.collect_set("mark").alias("marks")).join(copies, "doc_id", "left_anti"), "shared-marks")
-    windows = texts.join(broadcast_within(by_doc, F.size("marks") + 2), "doc_id").select(
+    windows = texts.join(by_doc, "doc_id").select(
         "doc_id", "text", "marks").mapInArrow(
         _extended(length), "doc_id long, start int, hash long")
     windows = stored(windows, "passage-windows")
-    first = windows.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
-                                        ).where("first < last")
+    first = stored(windows.groupBy("hash").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last"), "first-windows")
     later = windows.join(first, "hash").where("doc_id > first").groupBy("doc_id").agg(
         F.collect_set("start").alias("starts"))
     return later.unionByName(copies.select("doc_id", F.array(F.lit(-1)).alias("starts")))
@@ -129,7 +130,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     """
     gone = stored(repeated_windows(docs, length), "repeated-passages")
     found = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(
-        broadcast_within(gone, F.size("starts") + 2), "doc_id", "left").select(
+        gone, "doc_id", "left").select(
         "doc_id", "text", "starts")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,29 +2,12 @@
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-import metrogrid
-from metrogrid.runtime import scratch_path
-
-
-def share_package(spark: SparkSession) -> None:
-    """Let Python workers import this package from the folder it lies in here."""
-    folder = os.path.dirname(os.path.dirname(os.path.abspath(metrogrid.__file__)))
-    env = spark.sparkContext.environment
-    if folder not in env.get("PYTHONPATH", "").split(os.pathsep):
-        env["PYTHONPATH"] = os.pathsep.join(filter(None, [folder, env.get("PYTHONPATH")]))
-
+from metrogrid.runtime import share_package, stored
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as a compressed table in the shared scratch folder and read
-    it back: the lineage ends there, and a lost executor loses nothing."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["broadcast_within", "row_id", "row_key", "share_package", "stored", "window_starts"]
 
 
 def row_key(text: str = "text") -> Column:
