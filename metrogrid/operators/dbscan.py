@@ -23,9 +23,8 @@ Manhattan distance), following Gan and Tao (SIGMOD 2015):
 * groups linked for certain are merged before any points are compared, and the
   rest after it, by :func:`metrogrid.operators.graph.connected_components`.
 
-No step materialises all pairs of a crowded spot.  For more dimensions the
-points are tiled on the three coordinates that split them best, and neighbours come from a tile
-self-join with exact distances.
+No step materialises all pairs of a crowded spot.  For more dimensions neighbours
+come from :mod:`metrogrid.operators.metric_join`, under any metric.
 """
 
 from __future__ import annotations
@@ -36,11 +35,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metrogrid.operators.graph import connected_components
-from metrogrid.operators.spatial import splitting_axes
+from metrogrid.operators.metric_join import Metric, euclidean, manhattan, within
 from metrogrid.runtime import cut_lineage
 
 EUCLIDEAN = "euclidean"
 MANHATTAN = "manhattan"
+_METRICS = {EUCLIDEAN: euclidean, MANHATTAN: manhattan}
 _SUB = 4            # sub-cells per cell side
 _SHRINK = 1.0 - 1e-9
 _MARGIN = 1e-6      # relative slack on sub-cell boxes for rounding
@@ -268,48 +268,21 @@ def dbscan_2d(points: DataFrame, eps: float, min_points: int, x: str = "x",
 
 # -- n dimensions ---------------------------------------------------------------
 
-def _vec_distance(a: Column, b: Column, metric: str) -> Column:
-    if metric == EUCLIDEAN:
-        sq = F.aggregate(F.zip_with(a, b, lambda u, v: (u - v) * (u - v)),
-                         F.lit(0.0), lambda acc, t: acc + t)
-        return F.sqrt(sq)
-    if metric == MANHATTAN:
-        return F.aggregate(F.zip_with(a, b, lambda u, v: F.abs(u - v)),
-                           F.lit(0.0), lambda acc, t: acc + t)
-    raise ValueError(f"unknown metric {metric!r}")
-
-
 def dbscan_nd(points: DataFrame, eps: float, min_points: int, features: str = "features",
-              metric: str = EUCLIDEAN, borders_noise: bool = False,
-              tile_dims: int = 3) -> DataFrame:
+              metric: str | Metric = EUCLIDEAN, borders_noise: bool = False) -> DataFrame:
     """DBSCAN on vectors of any width; labels each distinct vector.
 
-    Returns ``features, points, role, cluster_id``.  Neighbours come from an
-    equi-join on tiles of side ``eps`` over the ``tile_dims`` coordinates that
-    split the vectors best (exact for Euclidean and Manhattan distance, whose value is
-    never below the gap on one axis), followed by the exact distance.
+    Returns ``features, points, role, cluster_id``.  ``metric`` is Euclidean,
+    Manhattan or a caller's own distance between two array columns.
     """
-    eps = float(eps)
     vecs = points.select(F.col(features).cast("array<double>").alias("v")).where(
         F.col("v").isNotNull())
     pos = vecs.groupBy("v").agg(F.count(F.lit(1)).alias("w"))
     pos = cut_lineage(pos.withColumn("vid", F.monotonically_increasing_id()))
-    s = eps * (1.0 + 1e-9)
-    dims = splitting_axes(pos, "v", s, tile_dims)
-    tiles = {f"_t{k}": F.floor(F.get(F.col("v"), k) / s) for k in dims}
-    tiled = pos.withColumns(tiles).fillna(0, subset=list(tiles))
-    offs = [[]]
-    for _ in dims:
-        offs = [o + [d] for o in offs for d in (-1, 0, 1)]
-    arr = F.array(*[F.array(*[F.lit(d) for d in o]) for o in offs])
-    a = tiled.select("vid", "v", "w", *tiles).withColumn("_o", F.explode(arr))
-    a = a.select("vid", "v", "w", *[(F.col(f"_t{k}") + F.get(F.col("_o"), n))
-                                    .alias(f"_t{k}") for n, k in enumerate(dims)])
-    b = tiled.select(F.col("vid").alias("vid_b"), F.col("v").alias("v_b"),
-                     F.col("w").alias("w_b"), *tiles)
-    pairs = a.join(b, list(tiles)).where(F.col("vid_b") != F.col("vid"))
-    pairs = cut_lineage(pairs.where(_vec_distance(F.col("v"), F.col("v_b"), metric) <= eps)
-                        .select("vid", "vid_b", "w_b"))
+    ids = pos.select(F.col("vid").alias("id"), "v")
+    near = within(ids, ids, eps, _METRICS.get(metric, metric)).where("left_id <> right_id")
+    pairs = cut_lineage(near.select(F.col("left_id").alias("vid"), F.col("right_id").alias("vid_b")).join(
+        pos.select(F.col("vid").alias("vid_b"), F.col("w").alias("w_b")), "vid_b"))
     nbr = pairs.groupBy("vid").agg(F.sum("w_b").alias("n"))
     lab = pos.join(nbr, "vid", "left").withColumn(
         "core", (F.col("w") + F.coalesce("n", F.lit(0))) >= min_points)
@@ -366,22 +339,37 @@ def predict(model: DataFrame, new_points: DataFrame, eps: float, min_points: int
     near = q.join(m, ["_tx", "_ty"]).where(
         F.sqrt(F.pow(F.col("qx") - F.col("mx"), 2) + F.pow(F.col("qy") - F.col("my"), 2))
         <= float(eps))
-    per = near.where(F.col("cluster_id") > 0)
-    if borders_noise:
-        per = per.where(F.col("role") == "core")
-    per = per.groupBy(key, "cluster_id").agg(F.sum("points").alias("n"))
-    rule1 = per.where(F.col("n") >= min_points - 1).groupBy(key).agg(
-        F.min("cluster_id").alias("c1"))
-    rule2 = per.groupBy(key).agg(F.min("cluster_id").alias("c2"))
-    noise = near.where(F.col("cluster_id") == 0).groupBy(key).agg(
-        F.sum("points").alias("nn"))
-    out = new_points.join(rule1, key, "left").join(rule2, key, "left").join(
-        noise, key, "left")
-    label = (F.when(F.col("c1").isNotNull(), F.col("c1"))
-             .when(F.col("c2").isNotNull(), F.col("c2"))
-             .when(F.coalesce("nn", F.lit(0)) >= min_points - 1, F.lit(-1))
-             .otherwise(F.lit(0)))
-    return out.withColumn("cluster_id", label.cast("long")).drop("c1", "c2", "nn")
+    return _labelled_by_neighbours(new_points, near, key, min_points, borders_noise)
+
+
+def _labelled_by_neighbours(new_points: DataFrame, near: DataFrame, key: str, min_points: int,
+                            borders_noise: bool) -> DataFrame:
+    """Adds ``cluster_id`` by the model points near each new one: ``near`` has the
+    ``key`` and their ``points, role, cluster_id``."""
+    per = near.where(F.col("cluster_id") > 0).groupBy(key, "cluster_id").agg(F.sum("points").alias("n"))
+    noise = near.where(F.col("cluster_id") == 0).groupBy(key).agg(F.sum("points").alias("nn"))
+    found = per.groupBy(key).agg(
+        F.min(F.when(F.col("n") >= min_points - 1, F.col("cluster_id"))).alias("c1"),
+        F.min("cluster_id").alias("c2"))
+    label = F.when(F.col("c1").isNotNull(), F.col("c1"))
+    if not borders_noise:
+        label = label.when(F.col("c2").isNotNull(), F.col("c2"))
+    label = label.when(F.coalesce("nn", F.lit(0)) >= min_points - 1, F.lit(-1)).otherwise(F.lit(0))
+    return new_points.join(found, key, "left").join(noise, key, "left").withColumn(
+        "cluster_id", label.cast("long")).drop("c1", "c2", "nn")
+
+
+def predict_nd(model: DataFrame, new_points: DataFrame, eps: float, min_points: int,
+               features: str = "features", metric: str | Metric = EUCLIDEAN,
+               borders_noise: bool = False) -> DataFrame:
+    """``new_points`` with the ``cluster_id`` that :func:`predict`'s rules give them
+    under a labelling by :func:`dbscan_nd`.  New points don't affect each other."""
+    old = cut_lineage(model.withColumn("id", F.monotonically_increasing_id()))
+    new = new_points.select(F.col(features).alias("id"), F.col(features).alias("v")).distinct()
+    near = within(new, old.select("id", F.col(features).alias("v")), eps, _METRICS.get(metric, metric)).join(
+        old.select(F.col("id").alias("right_id"), "points", "role", "cluster_id"), "right_id").withColumnRenamed(
+        "left_id", features)
+    return _labelled_by_neighbours(new_points, near, features, min_points, borders_noise)
 
 
 def split_noise(labels: DataFrame) -> DataFrame:
