@@ -23,8 +23,9 @@ Manhattan distance), following Gan and Tao (SIGMOD 2015):
 * groups linked for certain are merged before any points are compared, and the
   rest after it, by :func:`metrogrid.operators.graph.connected_components`.
 
-No step materialises all pairs of a crowded spot.  For more dimensions neighbours
-come from :mod:`metrogrid.operators.metric_join`, under any metric.
+No step materialises all pairs of a crowded spot.  In more dimensions balls take
+the place of cells, and neighbours come from
+:mod:`metrogrid.operators.metric_join`, under any metric.
 """
 
 from __future__ import annotations
@@ -42,6 +43,7 @@ EUCLIDEAN = "euclidean"
 MANHATTAN = "manhattan"
 _METRICS = {EUCLIDEAN: euclidean, MANHATTAN: manhattan}
 _SUB = 4            # sub-cells per cell side
+_SEEDS = 500        # vectors drawn to find crowded spots in n dimensions
 _SHRINK = 1.0 - 1e-9
 _MARGIN = 1e-6      # relative slack on sub-cell boxes for rounding
 
@@ -268,51 +270,131 @@ def dbscan_2d(points: DataFrame, eps: float, min_points: int, x: str = "x",
 
 # -- n dimensions ---------------------------------------------------------------
 
+def _dense_balls(pos: DataFrame, eps: float, min_points: int, metric: Metric
+                 ) -> tuple[DataFrame, DataFrame]:
+    """Crowded spots as balls of radius ``eps / 2``: any two members lie within
+    ``eps``, so a ball of ``min_points`` points is all core and one cluster.
+
+    Returns the members, ``vid, v, w, ball``, and the balls, ``ball, v, w, far``
+    (seed vector, points, radius).  Seeds are drawn by a hash, so a crowded spot
+    has one almost surely; seeds close to an earlier one are left out, which keeps
+    balls few.  Vectors outside all balls lose nothing but the shortcut.
+    """
+    drawn = pos.select("vid", "v").orderBy(F.xxhash64("v"), "vid").limit(_SEEDS)
+    seed = F.aggregate(
+        F.array_sort(F.collect_list(F.struct("vid", "v"))),
+        F.array().cast("array<struct<vid:bigint,v:array<double>>>"),
+        lambda kept, s: F.when(F.exists(kept, lambda k: metric(k["v"], s["v"]) <= eps / 4), kept)
+        .otherwise(F.concat(kept, F.array(s))))
+    seeds = cut_lineage(drawn.agg(seed.alias("kept")).select(F.inline("kept"))).select(
+        F.col("vid").alias("id"), "v")
+    home = within(pos.select(F.col("vid").alias("id"), "v"), seeds, eps / 2 * _SHRINK, metric).groupBy(
+        F.col("left_id").alias("vid")).agg(F.min(F.struct("distance", F.col("right_id").alias("ball"))).alias("h"))
+    held = cut_lineage(pos.join(home, "vid").select("vid", "v", "w", "h.ball", F.col("h.distance").alias("far")))
+    balls = held.groupBy("ball").agg(F.sum("w").alias("w"), F.max("far").alias("far")).where(
+        F.col("w") >= min_points)
+    balls = cut_lineage(balls.join(seeds.withColumnRenamed("id", "ball"), "ball"))
+    return held.join(balls.select("ball"), "ball", "left_semi").select("vid", "v", "w", "ball"), balls
+
+
+def _ball_links(members: DataFrame, balls: DataFrame, nodes: DataFrame, sure: DataFrame, eps: float,
+                metric: Metric) -> DataFrame:
+    """``id, component`` of all core ``nodes``, given their ``sure`` links (``src, dst``).
+
+    Balls whose seeds are within ``eps`` are linked for certain.  Members are
+    compared only between balls still apart after that, and only those members
+    that can reach the other ball.
+    """
+    ends = balls.select(F.col("ball").alias("id"), "v")
+    a, b = (balls.select(*[F.col(c).alias(f"{c}_{side}") for c in balls.columns]) for side in "ab")
+    near = cut_lineage(within(ends, ends, 2 * eps, metric).where("left_id < right_id").select(
+        F.col("left_id").alias("ball_a"), F.col("right_id").alias("ball_b"), "distance"))
+    seeds = near.where(F.col("distance") <= eps).select(F.col("ball_a").alias("src"), F.col("ball_b").alias("dst"))
+    groups = cut_lineage(connected_components(nodes, sure.unionByName(seeds)))
+    open_pairs = cut_lineage(
+        near.where(F.col("distance") > eps).join(a, "ball_a").join(b, "ball_b")
+        .where((F.col("distance") - F.col("far_a") - F.col("far_b")) * _SHRINK <= eps)
+        .join(groups.select(F.col("id").alias("ball_a"), F.col("component").alias("src")), "ball_a")
+        .join(groups.select(F.col("id").alias("ball_b"), F.col("component").alias("dst")), "ball_b")
+        .where("src <> dst"))
+    if open_pairs.isEmpty():
+        return groups
+
+    def reaching(side: str, other: str) -> DataFrame:
+        return open_pairs.join(members.select(F.col("ball").alias(f"ball_{side}"), F.col("v").alias(f"at_{side}")),
+                               f"ball_{side}").where(
+            metric(F.col(f"at_{side}"), F.col(f"v_{other}")) * _SHRINK <= F.col(f"far_{other}") + eps).select(
+            "ball_a", "ball_b", "src", "dst", f"at_{side}")
+
+    found = reaching("a", "b").join(reaching("b", "a").drop("src", "dst"), ["ball_a", "ball_b"]).where(
+        metric(F.col("at_a"), F.col("at_b")) <= eps).select("src", "dst").distinct()
+    merged = connected_components(groups.select(F.col("component").alias("id")).distinct(), found)
+    return groups.select("id", F.col("component").alias("group")).join(
+        merged.withColumnRenamed("id", "group"), "group").select("id", "component")
+
+
 def dbscan_nd(points: DataFrame, eps: float, min_points: int, features: str = "features",
               metric: str | Metric = EUCLIDEAN, borders_noise: bool = False) -> DataFrame:
     """DBSCAN on vectors of any width; labels each distinct vector.
 
     Returns ``features, points, role, cluster_id``.  ``metric`` is Euclidean,
-    Manhattan or a caller's own distance between two array columns.
+    Manhattan or a caller's own distance between two array columns.  Members of a
+    crowded spot count as one node (:func:`_dense_balls`), so pairs are listed only
+    between vectors outside of such spots.
     """
-    vecs = points.select(F.col(features).cast("array<double>").alias("v")).where(
-        F.col("v").isNotNull())
-    pos = vecs.groupBy("v").agg(F.count(F.lit(1)).alias("w"))
-    pos = cut_lineage(pos.withColumn("vid", F.monotonically_increasing_id()))
-    ids = pos.select(F.col("vid").alias("id"), "v")
-    near = within(ids, ids, eps, _METRICS.get(metric, metric)).where("left_id <> right_id")
-    pairs = cut_lineage(near.select(F.col("left_id").alias("vid"), F.col("right_id").alias("vid_b")).join(
-        pos.select(F.col("vid").alias("vid_b"), F.col("w").alias("w_b")), "vid_b"))
-    nbr = pairs.groupBy("vid").agg(F.sum("w_b").alias("n"))
-    lab = pos.join(nbr, "vid", "left").withColumn(
-        "core", (F.col("w") + F.coalesce("n", F.lit(0))) >= min_points)
-    lab = cut_lineage(lab)
-    core_ids = lab.where("core").select(F.col("vid").alias("id"))
-    cc = pairs.join(core_ids.withColumnRenamed("id", "vid"), "vid", "left_semi") \
-        .join(core_ids.withColumnRenamed("id", "vid_b"), "vid_b", "left_semi") \
-        .select(F.col("vid").alias("src"), F.col("vid_b").alias("dst"))
-    comp = connected_components(core_ids, cc)
-    first = comp.join(lab.select(F.col("vid").alias("id"), "v"), "id").groupBy(
-        "component").agg(F.min("v").alias("_m"))
-    numbered = first.withColumn(
-        "cluster_id", F.row_number().over(Window.orderBy("_m")).cast("long"))
-    vid_cluster = cut_lineage(comp.join(numbered, "component").select(
-        F.col("id").alias("vid"), "cluster_id"))
-    core_lab = lab.where("core").join(vid_cluster, "vid").select(
+    own = _METRICS.get(metric, metric)
+    vecs = points.select(F.col(features).cast("array<double>").alias("v")).where(F.col("v").isNotNull())
+    pos = cut_lineage(vecs.groupBy("v").agg(F.count(F.lit(1)).alias("w")).withColumn(
+        "vid", F.monotonically_increasing_id()))
+    members, balls = _dense_balls(pos, eps, min_points, own)
+    members = cut_lineage(members)
+    single = cut_lineage(pos.join(members.select("vid"), "vid", "left_anti"))
+
+    # -- neighbours of single vectors: each other, and balls as wholes ----------
+    ids = single.select(F.col("vid").alias("id"), "v")
+    pairs = cut_lineage(
+        within(ids, ids, eps, own).where("left_id <> right_id")
+        .select(F.col("left_id").alias("vid"), F.col("right_id").alias("node"))
+        .join(single.select(F.col("vid").alias("node"), F.col("w").alias("n")), "node"))
+    around = cut_lineage(
+        within(ids, balls.select(F.col("ball").alias("id"), "v"), 1.5 * eps, own)
+        .select(F.col("left_id").alias("vid"), F.col("right_id").alias("ball"), "distance")
+        .join(balls.select("ball", "far", "w"), "ball"))
+    whole = F.col("distance") + F.col("far") <= eps * _SHRINK
+    # A vector at the edge of a ball is compared with its members.
+    edge = around.where(~whole & ((F.col("distance") - F.col("far")) * _SHRINK <= eps)).select("vid", "ball").join(
+        single.select("vid", F.col("v").alias("at")), "vid").join(members.select("ball", "v", "w"), "ball").where(
+        own(F.col("at"), F.col("v")) <= eps).groupBy("vid", "ball").agg(F.sum("w").alias("n"))
+    touched = cut_lineage(around.where(whole).select("vid", "ball", F.col("w").alias("n")).unionByName(edge)).select(
+        "vid", F.col("ball").alias("node"), "n")
+    near = pairs.select("vid", "node", "n").unionByName(touched)
+    lab = cut_lineage(single.join(near.groupBy("vid").agg(F.sum("n").alias("n")), "vid", "left").withColumn(
+        "core", (F.col("w") + F.coalesce("n", F.lit(0))) >= min_points))
+
+    # -- clusters: linked core vectors and balls --------------------------------
+    nodes = cut_lineage(lab.where("core").select(F.col("vid").alias("id")).unionByName(
+        balls.select(F.col("ball").alias("id"))))
+    links = near.join(nodes.withColumnRenamed("id", "vid"), "vid", "left_semi").join(
+        nodes.withColumnRenamed("id", "node"), "node", "left_semi").select(
+        F.col("vid").alias("src"), F.col("node").alias("dst"))
+    comp = _ball_links(members, balls, nodes, links, eps, own)
+    core = members.select("v", "w", F.col("ball").alias("id")).unionByName(
+        lab.where("core").select("v", "w", F.col("vid").alias("id")))
+    comp = cut_lineage(comp)
+    first = core.join(comp, "id").groupBy("component").agg(F.min("v").alias("_m"))
+    numbered = first.withColumn("cluster_id", F.row_number().over(Window.orderBy("_m")).cast("long"))
+    cluster = cut_lineage(comp.join(numbered, "component").select("id", "cluster_id"))
+    core_lab = core.join(cluster, "id").select(
         "v", F.col("w").alias("points"), F.lit("core").alias("role"), "cluster_id")
-    noncore = lab.where(~F.col("core")).select("vid", "v", "w")
+    rest = lab.where(~F.col("core")).select("vid", "v", F.col("w").alias("points"))
     if borders_noise:
-        rest = noncore.select("v", F.col("w").alias("points"), F.lit("noise").alias("role"),
-                              F.lit(0).cast("long").alias("cluster_id"))
+        rest = rest.withColumn("cluster_id", F.lit(None).cast("long"))
     else:
-        adj = pairs.join(vid_cluster.withColumnRenamed("vid", "vid_b"), "vid_b") \
-            .groupBy("vid").agg(F.min("cluster_id").alias("cluster_id"))
-        rest = noncore.join(adj, "vid", "left").select(
-            "v", F.col("w").alias("points"),
-            F.when(F.col("cluster_id").isNull(), F.lit("noise"))
-            .otherwise(F.lit("border")).alias("role"),
-            F.coalesce("cluster_id", F.lit(0)).cast("long").alias("cluster_id"))
-    return core_lab.unionByName(rest).withColumnRenamed("v", features)
+        rest = rest.join(near.join(cluster.withColumnRenamed("id", "node"), "node").groupBy("vid").agg(
+            F.min("cluster_id").alias("cluster_id")), "vid", "left")
+    return core_lab.unionByName(rest.select(
+        "v", "points", F.when(F.col("cluster_id").isNull(), "noise").otherwise("border").alias("role"),
+        F.coalesce("cluster_id", F.lit(0).cast("long")).alias("cluster_id"))).withColumnRenamed("v", features)
 
 
 def predict(model: DataFrame, new_points: DataFrame, eps: float, min_points: int,
