@@ -156,6 +156,11 @@ def _undirected(edges: DataFrame) -> DataFrame:
         F.col("a") != F.col("b")).distinct()
 
 
+def _fingerprint(edges: DataFrame) -> tuple[int, int | None]:
+    """Row count and combined hash: equal for equal sets of distinct edges."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame, id_col: str = "id",
                          max_rounds: int = 200) -> DataFrame:
     """Label every vertex with the smallest id of its connected component,
@@ -166,6 +171,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, id_col: str = "i
     logarithmic number of rounds; no group is ever collected to one place.
     """
     e = cut_lineage(_undirected(edges))
+    state = _fingerprint(e)
     for _ in range(max_rounds):
         both = e.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
             e.select(F.col("b").alias("u"), F.col("a").alias("v")))
@@ -181,9 +187,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame, id_col: str = "i
                                              F.col("m").alias("dst")).unionByName(
             m2.select(F.col("u").alias("src"), F.col("m").alias("dst")))
         e2 = cut_lineage(_undirected(small))
-        changed = not (e2.exceptAll(e).isEmpty() and e.exceptAll(e2).isEmpty())
-        e = e2
-        if not changed:
+        e, before, state = e2, state, _fingerprint(e2)
+        if state == before:
             break
     else:
         raise RuntimeError("connected components did not converge")
