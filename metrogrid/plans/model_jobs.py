@@ -15,7 +15,7 @@ from metrogrid.runtime import cut_lineage, output_dir
 from metrogrid.sources.profiles import (APPLE_BRAND, complete_profiles, full_vectors,
                                         profile_fields, usage_vectors)
 from metrogrid.sources.segments import attach_segments, current_segments, merge_segments
-from metrogrid.sources.stores import read_if_exists, write_lines, write_table
+from metrogrid.sources.stores import upsert_by_key, write_lines
 from metrogrid.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -47,13 +47,11 @@ def segment_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     cl = F.array(*[F.array(*[F.lit(x) for x in c]) for c in centres])
     out = tagged.select("device_id", F.col("center_id").cast("string").alias("segment"),
                         F.get(cl, F.col("center_id")).alias("center"))
-    path = f"{output_dir(spark, out_dir)}/segment_lookup"
     now = dt.datetime.now().replace(microsecond=0)
     tags = out.select("device_id", "segment",
                       F.lit(now).cast("timestamp_ntz").alias("tagged_at"))
-    stored = read_if_exists(spark, path)
-    merged = current_segments(tags) if stored is None else merge_segments(stored, tags)
-    write_table(cut_lineage(merged), path)
+    upsert_by_key(spark, f"{output_dir(spark, out_dir)}/segment_lookup", current_segments(tags), ["device_id"],
+                  merge_segments)
     return out
 
 

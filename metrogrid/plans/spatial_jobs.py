@@ -12,8 +12,8 @@ from metrogrid.plans.common import grid_pings, parsed_tracks
 from metrogrid.sources.gazetteer import resolved_stations
 from metrogrid.sources.profiles import profile_fields
 from metrogrid.sources.segments import current_segments, merge_segments
-from metrogrid.sources.stores import read_if_exists, write_table
-from metrogrid.runtime import cut_lineage, output_dir
+from metrogrid.sources.stores import upsert_by_key
+from metrogrid.runtime import output_dir
 from metrogrid.sources.tables import read_table
 from metrogrid.sources.track_lines import line_ping_counts, track_pings
 
@@ -137,9 +137,6 @@ def upsert_lookup_job(spark: SparkSession, base_dir: str, out_dir: str | None =
                       ) -> DataFrame:
     """Current segment lookup, newest tag per device, merged into the stored
     lookup (newer values win)."""
-    tags = read_table(spark, base_dir, "segment_tags")
-    path = f"{output_dir(spark, out_dir)}/segment_lookup"
-    stored = read_if_exists(spark, path)
-    merged = current_segments(tags) if stored is None else merge_segments(stored, tags)
-    write_table(cut_lineage(merged), path)
-    return spark.read.parquet(path)
+    newest = current_segments(read_table(spark, base_dir, "segment_tags"))
+    return upsert_by_key(spark, f"{output_dir(spark, out_dir)}/segment_lookup", newest, ["device_id"],
+                         merge_segments)

@@ -3,11 +3,17 @@ upserts, text exports and relational tables over JDBC."""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metrogrid.runtime import cut_lineage
+from metrogrid.runtime import stored as stored_apart
+
+#: Buckets of a new key store.  An existing store keeps the number it was made with.
+KEY_BUCKETS = 32
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
@@ -34,10 +40,18 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         df.write.mode("overwrite").parquet(path)
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def write_partitions(df: DataFrame, path: str, partition_by: list[str],
+                     sort_by: list[str] | None = None) -> None:
     """Replace only the partitions present in ``df`` (dynamic overwrite), so
-    rerunning one day rewrites that day and leaves the others alone."""
-    (_gathered(df, partition_by).write.mode("overwrite")
+    rerunning one day rewrites that day and leaves the others alone.
+
+    With ``sort_by``, rows are in that order inside each file: a filter on the
+    first of these columns then reads only the pages whose range can match.
+    """
+    rows = _gathered(df, partition_by)
+    if sort_by:
+        rows = rows.sortWithinPartitions(*partition_by, *sort_by)
+    (rows.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by)
        .parquet(path))
@@ -50,19 +64,63 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     w.parquet(path)
 
 
-def upsert_by_key(spark: SparkSession, path: str, updates: DataFrame,
-                  keys: list[str]) -> DataFrame:
-    """Replace rows of the stored table whose key occurs in ``updates`` and
-    insert the rest.  The merged table is checkpointed before the old files
-    are overwritten, so the write never reads from the files it replaces."""
-    stored = read_if_exists(spark, path)
-    if stored is None:
-        merged = updates
+def read_key_store(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows of a store written by :func:`upsert_by_key`, or None if there is none."""
+    rows = read_if_exists(spark, path)
+    return rows if rows is None else rows.drop("buckets", "bucket")
+
+
+def upsert_by_key(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
+                  merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Merge ``updates`` into the store at ``path`` and return the stored rows.
+
+    By default updates replace the stored rows of their keys; ``merge(stored,
+    updates)`` may decide otherwise, key by key.  Rows lie in folders by a hash of
+    their key, and only the folders that hold a key of ``updates`` are read and
+    rewritten.  They are merged into a table apart before that, so the write never
+    reads the files it replaces.
+    """
+    held = read_if_exists(spark, path)
+    known = held is not None and "bucket" in held.columns
+    n = held.select("buckets").first() if known else None
+    n = n["buckets"] if n else KEY_BUCKETS
+
+    def dealt(df: DataFrame) -> DataFrame:
+        return df.withColumns({"buckets": F.lit(n), "bucket": F.pmod(F.xxhash64(*keys), F.lit(n)).cast("int")})
+
+    if held is None:
+        write_table(dealt(updates), path, ["buckets", "bucket"])
+        return read_key_store(spark, path)
+    updates = stored_apart(dealt(updates), "updates")
+    if known:
+        touched = [r["bucket"] for r in updates.select("bucket").distinct().collect()]
+        held = held.where(F.col("bucket").isin(touched))
+    columns = [c for c in held.columns if c not in ("buckets", "bucket")]
+    old, new = held.select(*columns), updates.select(*columns)
+    if merge:
+        merged = merge(old, new)
     else:
-        kept = stored.join(updates.select(*keys).distinct(), keys, "left_anti")
-        merged = cut_lineage(kept.unionByName(updates.select(*stored.columns)))
-    write_table(merged, path)
-    return spark.read.parquet(path)
+        merged = old.join(new.select(*keys).distinct(), keys, "left_anti").select(*columns).unionByName(new)
+    merged = stored_apart(dealt(merged), "merged")
+    # A store without buckets is rewritten whole, once.
+    (write_partitions if known else write_table)(merged, path, ["buckets", "bucket"])
+    return read_key_store(spark, path)
+
+
+def begins_with_literal(c: Column, pattern: str) -> Column:
+    """``c.rlike(pattern)``, after a plain starts-with test of the pattern's fixed
+    beginning, if it has one: unlike the pattern, that test reaches the files.
+
+    A pattern with a choice, a class or an escape outside of simple groups counts as
+    having no fixed beginning.
+    """
+    found = c.rlike(pattern)
+    fixed = re.match(r"\^([0-9A-Za-z_]+)([*?{]?)", pattern)
+    rest = re.sub(r"\([^()\[\]\\]*\)", "", pattern)
+    if not fixed or re.search(r"[|\[\\]", rest):
+        return found
+    start = fixed[1][:-1] if fixed[2] else fixed[1]
+    return c.startswith(start) & found if start else found
 
 
 def write_lines(df: DataFrame, path: str, single_file: bool = False) -> None:

@@ -39,7 +39,7 @@ def finite_double(c: Column) -> Column:
 
 
 def parse_track_lines(lines: DataFrame, offset: int = 0,
-                      line_col: str = "line") -> DataFrame:
+                      line_col: str = "line", strict: bool = False) -> DataFrame:
     """Check raw track lines.
 
     Returns ``line, reason, day, device_id, fields, invalid``.  ``reason`` is
@@ -51,6 +51,9 @@ def parse_track_lines(lines: DataFrame, offset: int = 0,
     where a field is empty or a finite decimal number, so one regular
     expression per line validates every coordinate.  ``offset`` serves layouts
     with an extra first column.
+
+    With ``strict``, a bad slot on a kept line (half a pair, or a value that is not
+    a finite decimal number) stops the job; otherwise it is a gap.
     """
     s = F.replace(F.col(line_col), F.lit('"'), F.lit(""))
     split = spread(lines).select(F.col(line_col).alias("line"), s.alias("_s"))
@@ -76,11 +79,17 @@ def parse_track_lines(lines: DataFrame, offset: int = 0,
             return c
         return F.slice(c, offset + 1, F.greatest(F.size(c) - offset, F.lit(0)))
 
-    return split.select(
+    parsed = split.select(
         "line", reason.alias("reason"), day.alias("day"),
         F.when(n_commas >= offset + 1, f1).alias("device_id"), tail(f).alias("fields"),
         tail(inv).alias("invalid"),
     )
+    if strict:
+        bad = F.col("reason").isNull() & (_count_slots((F.col("fields"), F.col("invalid")), _is_bad_slot) > 0)
+        stop = F.raise_error(F.concat(F.lit("bad slot in track line: "), F.col("line"))).cast("boolean")
+        # The generator keeps the optimizer from splitting the line anew for each slot.
+        parsed = parsed.select(F.inline(F.array(F.struct(*parsed.columns)))).where(F.when(bad, stop).otherwise(True))
+    return parsed
 
 
 def kept_lines(parsed: DataFrame) -> DataFrame:
@@ -151,6 +160,30 @@ def track_pings(parsed: DataFrame, grid: GridSpec = CITY_GRID,
     return track_slots(parsed, grid, keep).where(F.col("lon").isNotNull())
 
 
+def completed_tracks(parsed: DataFrame) -> DataFrame:
+    """Every ping, and a position for each hour missing between two pings of a line.
+
+    Missing positions lie on the straight line between the pings before and after,
+    in proportion to the hours.  Lines are never joined, so nothing is shuffled.
+    Columns: ``day, device_id, hour, lon, lat, filled``.
+    """
+    pings = F.filter(parsed_slots(F.col("fields"), F.col("invalid")), lambda s: s["lon"].isNotNull())
+    # The generator keeps the optimizer from parsing the line anew for each use of it.
+    legs = kept_lines(parsed).select("day", "device_id", F.explode(F.array(pings)).alias("p")).select(
+        "day", "device_id", F.inline(F.zip_with("p", F.slice("p", 2, N_HOURS), lambda a, b: F.struct(
+            a.alias("a"), F.coalesce(b, a).alias("b")))))
+    at = legs.select("day", "device_id", "a", "b", F.explode(F.sequence(
+        F.col("a.hour"), F.greatest(F.col("a.hour"), F.col("b.hour") - 1))).alias("hour"))
+    filled = F.col("hour") > F.col("a.hour")
+    part = (F.col("hour") - F.col("a.hour")) / (F.col("b.hour") - F.col("a.hour"))
+
+    def between(c: str) -> Column:
+        return F.when(filled, F.col(f"a.{c}") + (F.col(f"b.{c}") - F.col(f"a.{c}")) * part).otherwise(
+            F.col(f"a.{c}")).alias(c)
+
+    return at.select("day", "device_id", "hour", between("lon"), between("lat"), filled.alias("filled"))
+
+
 def in_grid_pings(parsed: DataFrame, grid: GridSpec = CITY_GRID,
                   keep: list[str] | None = None) -> DataFrame:
     """Pings that fall in a numbered cell."""
