@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from metrogrid.functions.grid import CITY_GRID, GridSpec
 from metrogrid.functions.hashing import flow_group_id
 from metrogrid.functions.text import day_text
-from metrogrid.runtime import bounded_broadcast
+from metrogrid.runtime import bounded_broadcast, stored
 from metrogrid.sources.segments import attach_segments
 
 # Divisor of the hourly baseline: the days of the month, however many have data.
@@ -229,3 +229,21 @@ def expansion_factors(cards: DataFrame, devices: DataFrame) -> DataFrame:
         "day", "cards", "devices",
         (F.col("cards") / F.col("devices")).cast("double").alias("factor"),
     )
+
+
+def publishable_flows(transitions: DataFrame, k: int = 5) -> DataFrame:
+    """Flows fit for publication: each made by at least ``k`` distinct devices.
+
+    Smaller flows of one day, hour and origin are pooled under ``to_cell = 0``, and
+    left out if the pool has fewer than ``k`` devices too.  Columns: ``day, hour,
+    from_cell, to_cell, flows, devices``.
+    """
+    flow = ["day", "hour", "from_cell", "to_cell"]
+    # One row for each device of a flow: repeats are combined before the shuffle.
+    made = stored(transitions.groupBy(*flow, "device_id").agg(F.count(F.lit(1)).alias("n")), "flow-devices")
+    sizes = stored(made.groupBy(*flow).agg(F.sum("n").alias("flows"), F.count("device_id").alias("devices")),
+                   "flow-sizes")
+    small = made.join(sizes.where(F.col("devices") < k).select(*flow), flow, "left_semi")
+    pooled = small.groupBy(*flow[:3], "device_id").agg(F.sum("n").alias("n")).groupBy(*flow[:3]).agg(
+        F.sum("n").alias("flows"), F.count("device_id").alias("devices")).withColumn("to_cell", F.lit(0))
+    return sizes.unionByName(pooled).where(F.col("devices") >= k)

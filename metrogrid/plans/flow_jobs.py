@@ -52,6 +52,14 @@ def od_flows_job(spark: SparkSession, base_dir: str, out_dir: str | None = None
     return written(spark, df, out_dir, "od_flows")
 
 
+def flow_release_job(spark: SparkSession, base_dir: str, out_dir: str | None = None, k: int = 5
+                     ) -> DataFrame:
+    """Flows for open data, free of device ids: those of fewer than ``k`` devices
+    are pooled per origin or withheld.  Written as the ``flow_release`` table."""
+    return written(spark, fl.publishable_flows(transitions(spark, base_dir), k).select(
+        "day", "hour", "from_cell", "to_cell", "flows", "devices"), out_dir, "flow_release")
+
+
 def od_flows_by_segment_job(spark: SparkSession, base_dir: str,
                             out_dir: str | None = None) -> DataFrame:
     """Each flow split by the devices' segments, raw and scaled."""
