@@ -79,18 +79,16 @@ class GridSpec:
             & (lat < F.lit(self.north))
         )
 
+    def has_cell(self, lon: Column, lat: Column) -> Column:
+        """Whether a position lies in a numbered cell; plain comparisons only."""
+        return (self.in_box(lon, lat)
+                & (lon < F.lit(self.west + self.cols * self.dx))
+                & (lat > F.lit(self.north - self.rows * self.dy)))
+
     def cell_of(self, lon: Column, lat: Column) -> Column:
         """Cell id 1..456 for an in-grid position, NULL otherwise."""
-        k = self.column_index(lon)
-        r = self.row_index(lat)
-        ok = (
-            self.in_box(lon, lat)
-            & (k >= 0)
-            & (k < self.cols)
-            & (r >= 0)
-            & (r < self.rows)
-        )
-        return F.when(ok, (r * self.cols + k + 1).cast("int"))
+        k, r = self.column_index(lon), self.row_index(lat)
+        return F.when(self.has_cell(lon, lat), (r * self.cols + k + 1).cast("int"))
 
     # -- centres and rectangles -----------------------------------------
     def _col_row(self, cell: Column) -> tuple[Column, Column]:

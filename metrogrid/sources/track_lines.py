@@ -4,7 +4,7 @@ Layout: ``yyyyMMdd,device_id,lon0,lat0,...,lon23,lat23``, optionally with every
 field in double quotes and with trailing gaps cut off.  Header lines recur
 through the feed; some lines are junk.
 
-:func:`parse_track_lines` checks each line and keeps its comma fields.
+:func:`parse_track_lines` checks each line and reads its coordinates, once.
 :func:`track_slots` explodes a kept line into its 24 hour slots; each slot
 carries the parsed position (NULL for a gap or a bad slot), its grid cell (NULL
 off the grid) and the cell of the same line's next hour (-1 when that hour is
@@ -15,42 +15,36 @@ lines, and repeated lines give repeated rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metrogrid.functions.grid import CITY_GRID, GridSpec
-from metrogrid.functions.text import DECIMAL_RE, parse_day_text
+from metrogrid.functions.text import parse_day_text
 from metrogrid.runtime import spread
 
-# A comma field holding a decimal number; replacing every match with nothing
-# leaves only the invalid fields non-empty.
-_VALID_TOKEN_RE = r"(?<=^|,)[+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?=,|$)"
+# Text that a decimal number cannot hold.  With it replaced by a letter, exactly the
+# decimal numbers still read as numbers ("1e5" and "NaN" no longer do).
+_NOT_DECIMAL_RE = "[^0-9+.,-]"
 
 # Text that marks a header line once quotes are removed.
 HEADER_MARKER = "IMEI,00:00-01:00"
 N_HOURS = 24
 
 
-def finite_double(c: Column) -> Column:
-    """The value when it is a finite decimal number, else NULL."""
-    v = c.try_cast("double")
-    ok = F.coalesce(c.rlike(DECIMAL_RE), F.lit(False))
-    return F.when(ok & (F.abs(v) < F.lit(float("inf"))), v)
-
-
 def parse_track_lines(lines: DataFrame, offset: int = 0,
                       line_col: str = "line", strict: bool = False) -> DataFrame:
     """Check raw track lines.
 
-    Returns ``line, reason, day, device_id, fields, invalid``.  ``reason`` is
+    Returns ``line, reason, day, device_id, fields, coords``.  ``reason`` is
     NULL for a kept line, else the first failing rule: ``header`` (the header
     marker after quote removal), ``short`` (fewer than two fields),
     ``bad_date`` (field 0 not a real yyyyMMdd date) or ``no_device`` (empty
-    field 1).  ``fields`` holds the comma fields after the leading ``offset``
-    ones, trailing empties kept; ``invalid`` is aligned with it and is empty
-    where a field is empty or a finite decimal number, so one regular
-    expression per line validates every coordinate.  ``offset`` serves layouts
-    with an extra first column.
+    field 1).  ``fields`` holds the comma fields after day and device, as text:
+    lon and lat of hour 0, then of hour 1 and so on, at most 48.  ``coords`` is
+    aligned with it and holds the decimal numbers, NULL for anything else.
+    ``offset`` serves layouts with that many extra columns in front.
 
     With ``strict``, a bad slot on a kept line (half a pair, or a value that is not
     a finite decimal number) stops the job; otherwise it is a gap.
@@ -71,24 +65,23 @@ def parse_track_lines(lines: DataFrame, offset: int = 0,
         .when(day.isNull(), F.lit("bad_date"))
         .when(f1 == F.lit(""), F.lit("no_device"))
     )
-    f = F.split(text, ",", -1)
-    inv = F.split(F.regexp_replace(text, _VALID_TOKEN_RE, ""), ",", -1)
 
-    def tail(c):
-        if offset == 0:
-            return c
-        return F.slice(c, offset + 1, F.greatest(F.size(c) - offset, F.lit(0)))
+    def positions(c: Column) -> Column:
+        return F.slice(F.split(c, ",", -1), offset + 3, 2 * N_HOURS)
 
-    parsed = split.select(
+    numbers = F.transform(positions(F.regexp_replace(text, _NOT_DECIMAL_RE, "x")),
+                          lambda x: F.when(x != "", x.try_cast("double")))
+    columns = F.struct(
         "line", reason.alias("reason"), day.alias("day"),
-        F.when(n_commas >= offset + 1, f1).alias("device_id"), tail(f).alias("fields"),
-        tail(inv).alias("invalid"),
-    )
+        F.when(n_commas >= offset + 1, f1).alias("device_id"),
+        positions(text).alias("fields"), numbers.alias("coords"))
+    # The generator keeps the optimizer from splitting the line anew for each use of a
+    # slot, which would make the work grow with the square of a line's length.
+    parsed = split.select(F.inline(F.array(columns)))
     if strict:
-        bad = F.col("reason").isNull() & (_count_slots((F.col("fields"), F.col("invalid")), _is_bad_slot) > 0)
+        bad = F.col("reason").isNull() & (_bad_slots() > 0)
         stop = F.raise_error(F.concat(F.lit("bad slot in track line: "), F.col("line"))).cast("boolean")
-        # The generator keeps the optimizer from splitting the line anew for each slot.
-        parsed = parsed.select(F.inline(F.array(F.struct(*parsed.columns)))).where(F.when(bad, stop).otherwise(True))
+        parsed = parsed.where(F.when(bad, stop).otherwise(True))
     return parsed
 
 
@@ -97,36 +90,21 @@ def kept_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull())
 
 
-def _coord(fields: Column, invalid: Column, i: Column) -> Column:
-    """Field ``i`` as a double when it is a finite decimal number, else NULL."""
-    v = F.get(fields, i).try_cast("double")
-    ok = (F.get(invalid, i) == F.lit("")) & (F.get(fields, i) != F.lit(""))
-    return F.when(ok & (F.abs(v) < F.lit(float("inf"))), v)
+def _hours() -> Column:
+    return F.sequence(F.lit(0), F.lit(N_HOURS - 1))
 
 
-def parsed_slots(fields: Column, invalid: Column) -> Column:
-    """The 24 hour slots of a line as ``struct<hour, lon, lat, nlon, nlat>``.
+def _position(h: Column) -> Column:
+    """``hour, lon, lat`` of a parsed line in hour ``h``; NULL unless both are finite numbers."""
+    lon, lat = F.get("coords", h * 2), F.get("coords", h * 2 + 1)
+    known = F.greatest(F.abs(lon), F.abs(lat)) < F.lit(float("inf"))
+    return F.when(known & lon.isNotNull() & lat.isNotNull(),
+                  F.struct(h.alias("hour"), lon.alias("lon"), lat.alias("lat")))
 
-    ``lon`` and ``lat`` are NULL unless both are finite decimal numbers;
-    ``nlon`` and ``nlat`` are the next hour's (NULL after hour 23).  Values are
-    cast inside the array function, so the filters and cell arithmetic after
-    the explode work on plain double columns.
-    """
-    def pair(h):
-        lon = _coord(fields, invalid, h * 2 + 2)
-        lat = _coord(fields, invalid, h * 2 + 3)
-        both = lon.isNotNull() & lat.isNotNull()
-        return F.when(both, lon), F.when(both, lat)
 
-    def slot(h):
-        lon, lat = pair(h)
-        nlon, nlat = pair(h + 1)
-        more = h < F.lit(N_HOURS - 1)
-        return F.struct(h.alias("hour"), lon.alias("lon"), lat.alias("lat"),
-                        F.when(more, nlon).alias("nlon"),
-                        F.when(more, nlat).alias("nlat"))
-
-    return F.transform(F.sequence(F.lit(0), F.lit(N_HOURS - 1)), slot)
+def line_pings() -> Column:
+    """The pings of a parsed line in hour order, as an array of ``hour, lon, lat``."""
+    return F.filter(F.transform(_hours(), _position), lambda p: p.isNotNull())
 
 
 def track_slots(parsed: DataFrame, grid: GridSpec = CITY_GRID,
@@ -138,10 +116,12 @@ def track_slots(parsed: DataFrame, grid: GridSpec = CITY_GRID,
     slot; ``cell`` is NULL off the grid.
     """
     extra = [F.col(c) for c in (keep or [])]
-    values = kept_lines(parsed).select(
-        "day", "device_id", *extra,
-        F.inline(parsed_slots(F.col("fields"), F.col("invalid"))),
-    )
+    each = F.transform(_hours(), _position)
+    lines = kept_lines(parsed).select("day", "device_id", *extra, F.explode(F.array(each)).alias("p"))
+    # Plain columns after this, so that filters and cell arithmetic stay short.
+    values = lines.select("day", "device_id", *extra, F.inline(F.transform("p", lambda a, h: F.struct(
+        h.alias("hour"), a["lon"].alias("lon"), a["lat"].alias("lat"),
+        F.get("p", h + 1)["lon"].alias("nlon"), F.get("p", h + 1)["lat"].alias("nlat")))))
     return values.select(
         "day", "device_id", *extra, "hour", "lon", "lat",
         grid.cell_of(F.col("lon"), F.col("lat")).alias("cell"),
@@ -167,9 +147,8 @@ def completed_tracks(parsed: DataFrame) -> DataFrame:
     in proportion to the hours.  Lines are never joined, so nothing is shuffled.
     Columns: ``day, device_id, hour, lon, lat, filled``.
     """
-    pings = F.filter(parsed_slots(F.col("fields"), F.col("invalid")), lambda s: s["lon"].isNotNull())
     # The generator keeps the optimizer from parsing the line anew for each use of it.
-    legs = kept_lines(parsed).select("day", "device_id", F.explode(F.array(pings)).alias("p")).select(
+    legs = kept_lines(parsed).select("day", "device_id", F.explode(F.array(line_pings())).alias("p")).select(
         "day", "device_id", F.inline(F.zip_with("p", F.slice("p", 2, N_HOURS), lambda a, b: F.struct(
             a.alias("a"), F.coalesce(b, a).alias("b")))))
     at = legs.select("day", "device_id", "a", "b", F.explode(F.sequence(
@@ -187,7 +166,7 @@ def completed_tracks(parsed: DataFrame) -> DataFrame:
 def in_grid_pings(parsed: DataFrame, grid: GridSpec = CITY_GRID,
                   keep: list[str] | None = None) -> DataFrame:
     """Pings that fall in a numbered cell."""
-    return track_pings(parsed, grid, keep).where(F.col("cell").isNotNull())
+    return track_pings(parsed, grid, keep).where(grid.has_cell(F.col("lon"), F.col("lat")))
 
 
 def hourly_transitions(parsed: DataFrame, grid: GridSpec = CITY_GRID) -> DataFrame:
@@ -203,33 +182,23 @@ def hourly_transitions(parsed: DataFrame, grid: GridSpec = CITY_GRID) -> DataFra
     )
 
 
-def _is_ping(fields: Column, invalid: Column, h: Column) -> Column:
-    lon = _coord(fields, invalid, h * 2 + 2)
-    lat = _coord(fields, invalid, h * 2 + 3)
-    return lon.isNotNull() & lat.isNotNull()
+def _count_slots(pred: Callable[[Column], Column]) -> Column:
+    return F.size(F.filter(_hours(), pred))
 
 
-def _is_bad_slot(fields: Column, invalid: Column, h: Column) -> Column:
-    lon_s, lat_s = F.get(fields, h * 2 + 2), F.get(fields, h * 2 + 3)
-    lp = F.coalesce(lon_s != F.lit(""), F.lit(False))
-    ap = F.coalesce(lat_s != F.lit(""), F.lit(False))
-    lv = _coord(fields, invalid, h * 2 + 2)
-    av = _coord(fields, invalid, h * 2 + 3)
-    return (lp != ap) | (lp & lv.isNull()) | (ap & av.isNull())
+def _bad_slots() -> Column:
+    """Slots of a parsed line with half a pair or a value that is not a finite decimal number."""
+    def bad(h: Column) -> Column:
+        given = [F.coalesce(F.get("fields", i) != F.lit(""), F.lit(False)) for i in (h * 2, h * 2 + 1)]
+        return (given[0] | given[1]) & _position(h).isNull()
 
-
-def _count_slots(parsed_cols: tuple[Column, Column], pred) -> Column:
-    fields, invalid = parsed_cols
-    return F.aggregate(
-        F.sequence(F.lit(0), F.lit(N_HOURS - 1)), F.lit(0),
-        lambda acc, h: acc + F.when(pred(fields, invalid, h), 1).otherwise(0),
-    )
+    return _count_slots(bad)
 
 
 def line_ping_counts(parsed: DataFrame) -> DataFrame:
     """Number of pings (0-24) on each kept line, repeats kept: ``value``."""
     return kept_lines(parsed).select(
-        _count_slots((F.col("fields"), F.col("invalid")), _is_ping).cast("double").alias("value")
+        _count_slots(lambda h: _position(h).isNotNull()).cast("double").alias("value")
     )
 
 
@@ -239,10 +208,9 @@ def track_line_quarantine(parsed: DataFrame) -> DataFrame:
 
     Columns: ``line, reason, bad_slots`` (0 for rejected lines).
     """
-    bad = _count_slots((F.col("fields"), F.col("invalid")), _is_bad_slot)
     flagged = parsed.select(
         "line", "reason",
-        F.when(F.col("reason").isNull(), bad).otherwise(F.lit(0)).cast("int")
+        F.when(F.col("reason").isNull(), _bad_slots()).otherwise(F.lit(0)).cast("int")
         .alias("bad_slots"),
     )
     return flagged.where(

@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from metrogrid.sources import card_taps as taps
 from metrogrid.sources.segments import attach_segments, current_segments, merge_segments
-from metrogrid.sources.track_lines import (hourly_transitions, parse_track_lines,
+from metrogrid.sources.track_lines import (hourly_transitions, line_ping_counts, parse_track_lines,
                                            track_line_quarantine, track_pings)
 
 # Made-up track lines for the tests; the device ids are not real.
@@ -85,3 +85,19 @@ def test_segment_upsert(spark):
     seg = {r.device_id: r.segment for r in attach_segments(df, cur).collect()}
     assert seg == {"a": "2", "c": "0", "z": "0"}
     assert t
+
+
+def test_lines_are_split_once_not_for_each_slot(spark):
+    parsed = parse_track_lines(spark.createDataFrame([("20160301,d,121.5,31.2",)], "line string"))
+    for rows in (line_ping_counts(parsed), track_line_quarantine(parsed), hourly_transitions(parsed)):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        # Once for the text of the coordinates and once for their numbers.
+        assert plan.count("split(") <= 2
+
+
+def test_only_plain_decimal_numbers_are_coordinates(spark):
+    slots = ["121.5,+31.2", "121.,.5", "1e2,31.2", "NaN,31.2", " 121.5,31.2", "121.5d,31.2", "121.5,", ",",
+             f"{'9' * 400},31.2", "12-1,31.2"]
+    parsed = parse_track_lines(spark.createDataFrame([("20160301,d," + ",".join(slots),)], "line string"))
+    assert line_ping_counts(parsed).first()["value"] == 2.0
+    assert track_line_quarantine(parsed).first()["bad_slots"] == 7
