@@ -13,6 +13,7 @@ from metrogrid.operators.crowd_boxes import crowd_boxes
 from metrogrid.operators.fares import fare_report
 from metrogrid.operators.flows import publishable_flows
 from metrogrid.plans.common import parsed_tracks
+from metrogrid.operators.trajectories import phone_points
 from metrogrid.sources.track_lines import completed_tracks, parse_track_lines, track_pings
 
 DAY = dt.date(2016, 3, 7)
@@ -97,3 +98,17 @@ def test_fares_count_resent_taps_once(spark):
               "amount string, fare_type string, source_file string")).collect()
     assert {r.mode: list(r)[2:7] for r in got} == want
     assert all(r.revenue == r.fares + r.refunds for r in got) and len(got) == 3
+
+
+def test_phone_points_are_linked_within_their_line(spark):
+    # Made-up lines: hour 1 is a gap, hour 2 lies off the grid, and the line comes twice.
+    line = "20160301,device-one,121.5,31.2,,,10.0,10.0,121.5,31.2,121.9,30.9"
+    parsed = parse_track_lines(spark.createDataFrame([(line,), (line,)], "line string"))
+    points = phone_points(parsed)
+    assert "Exchange" not in points._jdf.queryExecution().executedPlan().toString()
+    rows = sorted(points.collect(), key=lambda r: r["hour"])
+    assert [r["hour"] for r in rows] == [0, 0, 3, 3, 4, 4]
+    first, middle, last = rows[0], rows[2], rows[4]
+    assert (first["prev_key"], first["next_key"]) == ("", middle["point_key"])
+    assert (middle["prev_key"], middle["next_key"]) == (first["point_key"], last["point_key"])
+    assert (last["prev_key"], last["next_key"]) == (middle["point_key"], "")
