@@ -190,18 +190,20 @@ def cell_net_flows(flows: DataFrame) -> DataFrame:
     fc, tc, n = F.col("from_cell"), F.col("to_cell"), F.col("flows")
     moving = (tc != fc) & (tc != F.lit(-1))
     zero = F.lit(0).cast("long")
-    out_side = flows.select(
-        "day", "hour", fc.alias("cell"),
+    # Both ends of a flow come from one row, so the flows are computed once.
+    out_end = F.struct(
+        fc.alias("cell"),
         F.when(tc == fc, n).otherwise(zero).alias("stays"),
         F.when(moving, n).otherwise(zero).alias("departures"),
         F.when(tc == F.lit(-1), n).otherwise(zero).alias("unknown"),
         zero.alias("arrivals"),
     )
-    in_side = flows.where(moving).select(
-        "day", "hour", tc.alias("cell"), zero.alias("stays"),
+    in_end = F.struct(
+        F.when(moving, tc).alias("cell"), zero.alias("stays"),
         zero.alias("departures"), zero.alias("unknown"), n.alias("arrivals"),
     )
-    summed = out_side.unionByName(in_side).groupBy("day", "hour", "cell").agg(
+    ends = flows.select("day", "hour", F.inline(F.array(out_end, in_end))).where(F.col("cell").isNotNull())
+    summed = ends.groupBy("day", "hour", "cell").agg(
         *[F.sum(c).cast("long").alias(c)
           for c in ("stays", "departures", "unknown", "arrivals")]
     )

@@ -11,7 +11,7 @@ import pytest
 from metrogrid.functions.grid import CITY_GRID
 from metrogrid.operators.crowd_boxes import crowd_boxes
 from metrogrid.operators.fares import fare_report
-from metrogrid.operators.flows import publishable_flows
+from metrogrid.operators.flows import cell_net_flows, publishable_flows
 from metrogrid.plans.common import parsed_tracks
 from metrogrid.operators.trajectories import phone_points
 from metrogrid.sources.track_lines import completed_tracks, parse_track_lines, track_pings
@@ -112,3 +112,12 @@ def test_phone_points_are_linked_within_their_line(spark):
     assert (first["prev_key"], first["next_key"]) == ("", middle["point_key"])
     assert (middle["prev_key"], middle["next_key"]) == (first["point_key"], last["point_key"])
     assert (last["prev_key"], last["next_key"]) == (middle["point_key"], "")
+
+
+def test_net_flows_read_the_flows_once(spark):
+    flows = spark.createDataFrame([(DAY, 8, 1, 1, 4), (DAY, 8, 1, 2, 3), (DAY, 8, 2, -1, 5)],
+                                  "day date, hour int, from_cell int, to_cell int, flows long")
+    net = cell_net_flows(flows)
+    assert "Union" not in net._jdf.queryExecution().optimizedPlan().toString()
+    got = {r["cell"]: (r["stays"], r["departures"], r["unknown"], r["arrivals"], r["net"]) for r in net.collect()}
+    assert got == {1: (4, 3, 0, 0, -3), 2: (0, 0, 5, 3, 3)}
