@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from metrogrid.operators import dbscan as db
+from metrogrid.operators import vector_tiles
 from metrogrid.operators.metric_join import entity_pairs, euclidean, manhattan, vector_extent
 
 
@@ -58,3 +59,11 @@ def test_extent_and_empty_tables(spark):
     none = vectors.limit(0)
     assert vector_extent(none).count() == 0 and db.dbscan_nd(none, 1, 2).count() == 0
     assert entity_pairs(none.withColumn("device_id", F.lit("a")), 1).count() == 0
+
+
+def test_strips_meet_once_and_list_each_pair_once(spark, monkeypatch):
+    monkeypatch.setattr(vector_tiles, "STRIP", 30)
+    rows = [(i, [i * 1.0, 0.0]) for i in range(100)]
+    vectors = spark.createDataFrame(rows, "id long, v array<double>")
+    found = vector_tiles.pairs_within(vectors, vectors, 2.0, True, mirrored=False).collect()
+    assert sorted(map(tuple, found)) == [(i, j, j - i) for i in range(100) for j in (i + 1, i + 2) if j < 100]
