@@ -23,9 +23,9 @@ Manhattan distance), following Gan and Tao (SIGMOD 2015):
 * groups linked for certain are merged before any points are compared, and the
   rest after it, by :func:`metrogrid.operators.graph.connected_components`.
 
-No step materialises all pairs of a crowded spot.  In more dimensions balls take
-the place of cells, and neighbours come from
-:mod:`metrogrid.operators.metric_join`, under any metric.
+No step materialises all pairs of a crowded spot.  In more dimensions vectors are
+compared as matrices (:mod:`metrogrid.operators.vector_tiles`); under a caller's own
+metric balls take the place of cells, with :mod:`metrogrid.operators.metric_join`.
 """
 
 from __future__ import annotations
@@ -36,8 +36,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metrogrid.operators.graph import connected_components
-from metrogrid.operators.metric_join import Metric, euclidean, manhattan, within
-from metrogrid.runtime import cut_lineage
+from metrogrid.operators.metric_join import BY_MATRIX, Metric, euclidean, manhattan, weights_near, within
+from metrogrid.operators.vector_tiles import STRIP, links_within
+from metrogrid.runtime import cut_lineage, stored
 
 EUCLIDEAN = "euclidean"
 MANHATTAN = "manhattan"
@@ -333,53 +334,93 @@ def _ball_links(members: DataFrame, balls: DataFrame, nodes: DataFrame, sure: Da
         merged.withColumnRenamed("id", "group"), "group").select("id", "component")
 
 
-def dbscan_nd(points: DataFrame, eps: float, min_points: int, features: str = "features",
-              metric: str | Metric = EUCLIDEAN, borders_noise: bool = False) -> DataFrame:
-    """DBSCAN on vectors of any width; labels each distinct vector.
+def _components_by_matrix(pos: DataFrame, eps: float, min_points: int, metric: Metric
+                          ) -> tuple[DataFrame, DataFrame]:
+    """All vectors, ``vid, v, w, core``, and ``id, component`` of the core ones.
 
-    Returns ``features, points, role, cluster_id``.  ``metric`` is Euclidean,
-    Manhattan or a caller's own distance between two array columns.  Members of a
-    crowded spot count as one node (:func:`_dense_balls`), so pairs are listed only
-    between vectors outside of such spots.
+    One strip of vectors is enough to tell most others core and to link most of them.
+    Only the rest is compared with everything.
     """
-    own = _METRICS.get(metric, metric)
-    vecs = points.select(F.col(features).cast("array<double>").alias("v")).where(F.col("v").isNotNull())
-    pos = cut_lineage(vecs.groupBy("v").agg(F.count(F.lit(1)).alias("w")).withColumn(
-        "vid", F.monotonically_increasing_id()))
-    members, balls = _dense_balls(pos, eps, min_points, own)
+    def near(df: DataFrame, others: DataFrame) -> DataFrame:
+        found = weights_near(df.select(F.col("vid").alias("id"), "v"), others.select(
+            "v", "w", F.lit(0).cast("long").alias("label")), eps, metric).where(F.col("n") >= min_points)
+        return found.select(F.col("left_id").alias("vid"))
+
+    def linked(df: DataFrame, others: DataFrame) -> DataFrame:
+        return cut_lineage(links_within(df, others, eps, BY_MATRIX[metric]))
+
+    some = cut_lineage(pos.orderBy(F.xxhash64("v"), "vid").limit(STRIP))
+    sure = cut_lineage(near(pos, some).unionByName(pos.where(F.col("w") >= min_points).select("vid")).distinct())
+    core = cut_lineage(sure.unionByName(near(pos.join(sure, "vid", "left_anti"), pos)))
+    lab = cut_lineage(pos.join(core.withColumn("core", F.lit(True)), "vid", "left").fillna(False, ["core"]))
+    nodes = stored(lab.where("core").select(F.col("vid").alias("id"), "v"), "core-vectors")
+    links = linked(nodes, nodes.orderBy(F.xxhash64("v"), "id").limit(STRIP))
+    comp = cut_lineage(connected_components(nodes.select("id"), links))
+    # Links inside the largest component are of no more use.
+    largest = comp.groupBy("component").count().orderBy(F.desc("count"), "component").limit(1)
+    apart = nodes.join(comp.join(largest, "component", "left_anti"), "id", "left_semi")
+    return lab, connected_components(nodes.select("id"), links.unionByName(linked(apart, nodes)))
+
+
+def _components_by_balls(pos: DataFrame, eps: float, min_points: int, metric: Metric
+                         ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Vectors outside of balls, ``vid, v, w, core``; the members of balls, ``vid, v,
+    w, ball``; and ``id, component`` of the core vectors and balls."""
+    members, balls = _dense_balls(pos, eps, min_points, metric)
     members = cut_lineage(members)
     single = cut_lineage(pos.join(members.select("vid"), "vid", "left_anti"))
 
     # -- neighbours of single vectors: each other, and balls as wholes ----------
     ids = single.select(F.col("vid").alias("id"), "v")
     pairs = cut_lineage(
-        within(ids, ids, eps, own).where("left_id <> right_id")
+        within(ids, ids, eps, metric).where("left_id <> right_id")
         .select(F.col("left_id").alias("vid"), F.col("right_id").alias("node"))
         .join(single.select(F.col("vid").alias("node"), F.col("w").alias("n")), "node"))
     around = cut_lineage(
-        within(ids, balls.select(F.col("ball").alias("id"), "v"), 1.5 * eps, own)
+        within(ids, balls.select(F.col("ball").alias("id"), "v"), 1.5 * eps, metric)
         .select(F.col("left_id").alias("vid"), F.col("right_id").alias("ball"), "distance")
         .join(balls.select("ball", "far", "w"), "ball"))
     whole = F.col("distance") + F.col("far") <= eps * _SHRINK
     # A vector at the edge of a ball is compared with its members.
     edge = around.where(~whole & ((F.col("distance") - F.col("far")) * _SHRINK <= eps)).select("vid", "ball").join(
         single.select("vid", F.col("v").alias("at")), "vid").join(members.select("ball", "v", "w"), "ball").where(
-        own(F.col("at"), F.col("v")) <= eps).groupBy("vid", "ball").agg(F.sum("w").alias("n"))
+        metric(F.col("at"), F.col("v")) <= eps).groupBy("vid", "ball").agg(F.sum("w").alias("n"))
     touched = cut_lineage(around.where(whole).select("vid", "ball", F.col("w").alias("n")).unionByName(edge)).select(
         "vid", F.col("ball").alias("node"), "n")
     near = pairs.select("vid", "node", "n").unionByName(touched)
     lab = cut_lineage(single.join(near.groupBy("vid").agg(F.sum("n").alias("n")), "vid", "left").withColumn(
-        "core", (F.col("w") + F.coalesce("n", F.lit(0))) >= min_points))
+        "core", (F.col("w") + F.coalesce("n", F.lit(0))) >= min_points).drop("n"))
 
-    # -- clusters: linked core vectors and balls --------------------------------
+    # -- linked core vectors and balls --------------------------------------
     nodes = cut_lineage(lab.where("core").select(F.col("vid").alias("id")).unionByName(
         balls.select(F.col("ball").alias("id"))))
     links = near.join(nodes.withColumnRenamed("id", "vid"), "vid", "left_semi").join(
         nodes.withColumnRenamed("id", "node"), "node", "left_semi").select(
         F.col("vid").alias("src"), F.col("node").alias("dst"))
-    comp = _ball_links(members, balls, nodes, links, eps, own)
-    core = members.select("v", "w", F.col("ball").alias("id")).unionByName(
-        lab.where("core").select("v", "w", F.col("vid").alias("id")))
+    return lab, members, _ball_links(members, balls, nodes, links, eps, metric)
+
+
+def dbscan_nd(points: DataFrame, eps: float, min_points: int, features: str = "features",
+              metric: str | Metric = EUCLIDEAN, borders_noise: bool = False) -> DataFrame:
+    """DBSCAN on vectors of any width; labels each distinct vector.
+
+    Returns ``features, points, role, cluster_id``.  ``metric`` is Euclidean,
+    Manhattan or a caller's own distance between two array columns.  Under a caller's
+    own, members of a crowded spot count as one node (:func:`_dense_balls`), so pairs
+    are listed only between vectors outside of such spots.
+    """
+    own = _METRICS.get(metric, metric)
+    eps = float(eps)
+    vecs = points.select(F.col(features).cast("array<double>").alias("v")).where(F.col("v").isNotNull())
+    pos = cut_lineage(vecs.groupBy("v").agg(F.count(F.lit(1)).alias("w")).withColumn(
+        "vid", F.monotonically_increasing_id()))
+    if own in BY_MATRIX:
+        lab, comp = _components_by_matrix(pos, eps, min_points, own)
+        core = lab.where("core").select("v", "w", F.col("vid").alias("id"))
+    else:
+        lab, members, comp = _components_by_balls(pos, eps, min_points, own)
+        core = members.select("v", "w", F.col("ball").alias("id")).unionByName(
+            lab.where("core").select("v", "w", F.col("vid").alias("id")))
     comp = cut_lineage(comp)
     first = core.join(comp, "id").groupBy("component").agg(F.min("v").alias("_m"))
     numbered = first.withColumn("cluster_id", F.row_number().over(Window.orderBy("_m")).cast("long"))
@@ -390,8 +431,10 @@ def dbscan_nd(points: DataFrame, eps: float, min_points: int, features: str = "f
     if borders_noise:
         rest = rest.withColumn("cluster_id", F.lit(None).cast("long"))
     else:
-        rest = rest.join(near.join(cluster.withColumnRenamed("id", "node"), "node").groupBy("vid").agg(
-            F.min("cluster_id").alias("cluster_id")), "vid", "left")
+        near = weights_near(rest.select(F.col("vid").alias("id"), "v"), core_lab.select(
+            "v", F.col("points").alias("w"), F.col("cluster_id").alias("label")), eps, own)
+        rest = rest.join(near.groupBy(F.col("left_id").alias("vid")).agg(
+            F.min("label").alias("cluster_id")), "vid", "left")
     return core_lab.unionByName(rest.select(
         "v", "points", F.when(F.col("cluster_id").isNull(), "noise").otherwise("border").alias("role"),
         F.coalesce("cluster_id", F.lit(0).cast("long")).alias("cluster_id"))).withColumnRenamed("v", features)
@@ -427,7 +470,7 @@ def predict(model: DataFrame, new_points: DataFrame, eps: float, min_points: int
 def _labelled_by_neighbours(new_points: DataFrame, near: DataFrame, key: str, min_points: int,
                             borders_noise: bool) -> DataFrame:
     """Adds ``cluster_id`` by the model points near each new one: ``near`` has the
-    ``key`` and their ``points, role, cluster_id``."""
+    ``key`` and their ``points, cluster_id``."""
     per = near.where(F.col("cluster_id") > 0).groupBy(key, "cluster_id").agg(F.sum("points").alias("n"))
     noise = near.where(F.col("cluster_id") == 0).groupBy(key).agg(F.sum("points").alias("nn"))
     found = per.groupBy(key).agg(

@@ -3,8 +3,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from metrogrid.operators import dbscan as db
+from metrogrid.operators import vector_tiles
 
 
 def brute_force(vectors, eps, least, distance):
@@ -61,3 +63,26 @@ def test_one_crowded_spot_lists_few_pairs(spark, monkeypatch):
     labels = db.dbscan_nd(spark.createDataFrame(vectors, "features array<double>"), 1.0, 5).collect()
     assert {(r.role, r.cluster_id) for r in labels} == {("core", 1)} and len(labels) == 2000
     assert sum(compared) < 20 * len(vectors)
+
+
+def greatest_gap(a, b):
+    """A caller's own metric: the widest gap on one axis."""
+    return F.array_max(F.zip_with(a, b, lambda u, v: F.abs(u - v)))
+
+
+@pytest.mark.parametrize("metric, distance", [
+    (db.EUCLIDEAN, lambda a, b: sum((x - y) ** 2 for x, y in zip(a, b)) ** 0.5),
+    (greatest_gap, lambda a, b: max(abs(x - y) for x, y in zip(a, b)))])
+def test_scattered_vectors_equal_brute_force(spark, monkeypatch, metric, distance):
+    """Several strips, and more neighbours than a search may list for a built-in metric."""
+    for module in (db, vector_tiles):
+        monkeypatch.setattr(module, "STRIP", 200)
+    if metric == db.EUCLIDEAN:
+        monkeypatch.setattr(db, "within", None)
+    rng = random.Random(3)
+    vectors = [[rng.gauss(0, 4) + 40 * (i % 3 == 0), rng.gauss(0, 4), rng.gauss(0, 1)] for i in range(500)]
+    want = brute_force(vectors, 1.5, 4, distance)
+    found = db.dbscan_nd(spark.createDataFrame([(v,) for v in vectors], "features array<double>"), 1.5, 4,
+                         metric=metric).collect()
+    assert {tuple(r.features): (r.role, r.cluster_id) for r in found} == want
+    assert len({c for _, c in want.values()}) > 3
