@@ -489,12 +489,13 @@ def predict_nd(model: DataFrame, new_points: DataFrame, eps: float, min_points:
                borders_noise: bool = False) -> DataFrame:
     """``new_points`` with the ``cluster_id`` that :func:`predict`'s rules give them
     under a labelling by :func:`dbscan_nd`.  New points don't affect each other."""
-    old = cut_lineage(model.withColumn("id", F.monotonically_increasing_id()))
-    new = new_points.select(F.col(features).alias("id"), F.col(features).alias("v")).distinct()
-    near = within(new, old.select("id", F.col(features).alias("v")), eps, _METRICS.get(metric, metric)).join(
-        old.select(F.col("id").alias("right_id"), "points", "role", "cluster_id"), "right_id").withColumnRenamed(
-        "left_id", features)
-    return _labelled_by_neighbours(new_points, near, features, min_points, borders_noise)
+    new = cut_lineage(new_points.select(F.col(features).alias("v")).distinct().withColumn(
+        "id", F.monotonically_increasing_id()))
+    old = model.select(F.col(features).alias("v"), F.col("cluster_id").alias("label"), F.col("points").alias("w"))
+    near = weights_near(new.select("id", "v"), old, eps, _METRICS.get(metric, metric)).join(
+        new.select(F.col("id").alias("left_id"), F.col("v").alias(features)), "left_id").select(
+        features, F.col("label").alias("cluster_id"), F.col("n").alias("points"))
+    return _labelled_by_neighbours(new_points, cut_lineage(near), features, min_points, borders_noise)
 
 
 def split_noise(labels: DataFrame) -> DataFrame:
