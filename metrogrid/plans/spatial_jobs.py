@@ -15,14 +15,14 @@ from metrogrid.sources.segments import current_segments, merge_segments
 from metrogrid.sources.stores import upsert_by_key
 from metrogrid.runtime import output_dir
 from metrogrid.sources.tables import read_table
-from metrogrid.sources.track_lines import line_ping_counts, track_pings
+from metrogrid.sources.track_lines import hour_positions, line_ping_counts, track_pings
 
 # Half width, in degrees, of the query box drawn around each district centre.
 BOX_HALF_DEG = 0.01
 
 
 def _noon_pings(spark: SparkSession, base_dir: str, hour: int = 12) -> DataFrame:
-    return grid_pings(spark, base_dir).where(F.col("hour") == F.lit(hour))
+    return hour_positions(parsed_tracks(spark, base_dir), hour)
 
 
 def station_points(spark: SparkSession, base_dir: str) -> DataFrame:

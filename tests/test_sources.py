@@ -2,8 +2,8 @@ from pyspark.sql import functions as F
 
 from metrogrid.sources import card_taps as taps
 from metrogrid.sources.segments import attach_segments, current_segments, merge_segments
-from metrogrid.sources.track_lines import (hourly_transitions, line_ping_counts, parse_track_lines,
-                                           track_line_quarantine, track_pings)
+from metrogrid.sources.track_lines import (hour_positions, hourly_transitions, in_grid_pings, line_ping_counts,
+                                           parse_track_lines, track_line_quarantine, track_pings)
 
 # Made-up track lines for the tests; the device ids are not real.
 HEADER = '"日期","IMEI","00:00-01:00","","01:00-02:00",""'
@@ -101,3 +101,14 @@ def test_only_plain_decimal_numbers_are_coordinates(spark):
     parsed = parse_track_lines(spark.createDataFrame([("20160301,d," + ",".join(slots),)], "line string"))
     assert line_ping_counts(parsed).first()["value"] == 2.0
     assert track_line_quarantine(parsed).first()["bad_slots"] == 7
+
+
+def test_one_hour_of_track_lines_equals_the_filtered_pings(spark):
+    """Lines made up for the test: a ping, a gap, a bad slot and one off the grid."""
+    slots = [("121.47", "31.23"), ("", ""), ("121.5", "x"), ("10.0", "10.0"), ("121.48", "31.24")]
+    lines = [(f"20160301,d{i}," + ",".join(",".join(slots[(i + h) % 5]) for h in range(24)),) for i in range(7)]
+    parsed = parse_track_lines(spark.createDataFrame(lines + [("junk",)], "line string"))
+    for hour in (0, 12, 23):
+        want = in_grid_pings(parsed).where(F.col("hour") == hour).select("lon", "lat").collect()
+        found = hour_positions(parsed, hour).collect()
+        assert sorted(found) == sorted(want) and len(want) in (2, 3, 4)
