@@ -182,11 +182,10 @@ def hourly_transitions(parsed: DataFrame, grid: GridSpec = CITY_GRID) -> DataFra
     ``to_cell`` is -1 after a gap, an off-grid fix, and at hour 23.
     Columns: ``day, device_id, hour, from_cell, to_cell``.
     """
-    return in_grid_pings(parsed, grid).select(
-        "day", "device_id", "hour",
-        F.col("cell").alias("from_cell"),
-        F.col("next_cell").alias("to_cell"),
-    )
+    # The generator keeps later filters on cells from repeating the cell arithmetic,
+    # which makes code too long for the JVM to compile.
+    return in_grid_pings(parsed, grid).select("day", "device_id", "hour", F.inline(F.array(F.struct(
+        F.col("cell").alias("from_cell"), F.col("next_cell").alias("to_cell")))))
 
 
 def _count_slots(pred: Callable[[Column], Column]) -> Column:
