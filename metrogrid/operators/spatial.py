@@ -26,13 +26,8 @@ def finite(*cols: Column) -> Column:
     return cond
 
 
-def _neighbour_offsets(reach: int) -> DataFrame | list[tuple[int, int]]:
-    return [(i, j) for i in range(-reach, reach + 1) for j in range(-reach, reach + 1)]
-
-
-def _explode_offsets(df: DataFrame, tx: str, ty: str, reach: int) -> DataFrame:
-    offs = F.array(*[F.struct(F.lit(i).alias("di"), F.lit(j).alias("dj"))
-                     for i, j in _neighbour_offsets(reach)])
+def _explode_offsets(df: DataFrame, tx: str, ty: str, offsets: list[tuple[int, int]]) -> DataFrame:
+    offs = F.array(*[F.struct(F.lit(i).alias("di"), F.lit(j).alias("dj")) for i, j in offsets])
     return (df.withColumn("_o", F.explode(offs))
               .withColumn(tx, F.col(tx) + F.col("_o.di"))
               .withColumn(ty, F.col(ty) + F.col("_o.dj"))
@@ -66,11 +61,12 @@ def eps_neighbor_pairs(points: DataFrame, eps: float, x: str = "lon", y: str = "
                         *[F.col(carry).alias(c) for c in more[:1]]).where(
         finite(F.col("xa"), F.col("ya")))
     a = pts.withColumns({"_tx": F.floor(F.col("xa") / s), "_ty": F.floor(F.col("ya") / s)})
+    # The second position of a pair is never in a tile further west than the first.
     b = _explode_offsets(
         pts.select(F.col("xa").alias("xb"), F.col("ya").alias("yb"),
                    *[F.col(more[0]).alias(c) for c in more[1:]])
         .withColumns({"_tx": F.floor(F.col("xb") / s), "_ty": F.floor(F.col("yb") / s)}),
-        "_tx", "_ty", 1)
+        "_tx", "_ty", [(i, j) for i in (-1, 0) for j in (-1, 0, 1)])
     pairs = a.join(b, ["_tx", "_ty"], "inner")
     smaller = (F.col("xa") < F.col("xb")) | (
         (F.col("xa") == F.col("xb")) & (F.col("ya") < F.col("yb")))

@@ -6,6 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from metrogrid.operators.spatial import eps_neighbor_pairs
 from metrogrid.sources.track_lines import hourly_transitions, parse_track_lines
 
 
@@ -20,3 +21,11 @@ def test_filters_on_transitions_do_not_repeat_cell_arithmetic(spark):
     filters = [x for x in _plan(stays).splitlines() if re.search(r"Filter \(", x)]
     assert filters and not any("FLOOR" in x for x in filters)
     assert [r["hour"] for r in stays.collect()] == [0]
+
+
+def test_positions_meet_no_tile_further_west(spark):
+    rows = [(i * 0.6, j * 0.6) for i in range(-3, 4) for j in range(-3, 4)]
+    pairs = eps_neighbor_pairs(spark.createDataFrame(rows, "lon double, lat double"), 1.0)
+    near = {(*a, *b) for a in rows for b in rows if a < b and (a[0] - b[0]) ** 2 + (a[1] - b[1]) ** 2 <= 1}
+    assert {tuple(r)[:4] for r in pairs.collect()} == near
+    assert "[1,1]" not in _plan(pairs)
