@@ -504,6 +504,15 @@ def split_noise(labels: DataFrame) -> DataFrame:
         "subset", F.when(F.col("cluster_id") == 0, F.lit("noise")).otherwise(F.lit("clustered")))
 
 
+def single_points(labels: DataFrame, weight: str = "points") -> DataFrame:
+    """One row per point instead of one per position, all else repeated."""
+    block = 1 << 16     # keeps the arrays of crowded positions short
+    blocks = labels.withColumn("_from", F.explode(F.sequence(F.lit(0).cast("long"), F.col(weight) - 1,
+                                                             F.lit(block).cast("long"))))
+    n = F.least(F.lit(block), F.col(weight) - F.col("_from")).cast("int")
+    return blocks.withColumn("_one", F.explode(F.array_repeat(F.lit(True), n))).drop("_from", "_one", weight)
+
+
 def cluster_sizes(labels: DataFrame, weight: str = "points") -> DataFrame:
     """Points per cluster, noise as cluster 0."""
     return labels.groupBy("cluster_id").agg(F.sum(weight).cast("long").alias("points"))

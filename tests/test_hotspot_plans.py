@@ -6,6 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from metrogrid.operators import dbscan as db
 from metrogrid.operators.spatial import eps_neighbor_pairs
 from metrogrid.sources.track_lines import hourly_transitions, parse_track_lines
 
@@ -23,6 +24,14 @@ def test_filters_on_transitions_do_not_repeat_cell_arithmetic(spark):
     assert [r["hour"] for r in stays.collect()] == [0]
 
 
+def test_single_points_repeat_each_position_as_often_as_it_was_seen(spark):
+    seen = spark.createDataFrame([(1, 1), (2, 65_536), (3, 65_537), (4, 200_000)], "cluster_id int, points long")
+    single = db.single_points(seen)
+    assert single.columns == ["cluster_id"]
+    assert {r["cluster_id"]: r["count"] for r in single.groupBy("cluster_id").count().collect()} == {
+        1: 1, 2: 65_536, 3: 65_537, 4: 200_000}
+
+
 def test_positions_meet_no_tile_further_west(spark):
     rows = [(i * 0.6, j * 0.6) for i in range(-3, 4) for j in range(-3, 4)]
     pairs = eps_neighbor_pairs(spark.createDataFrame(rows, "lon double, lat double"), 1.0)
