@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from metrogrid.operators.graph import connected_components
 from metrogrid.operators.metric_join import BY_MATRIX, Metric, euclidean, manhattan, weights_near, within
 from metrogrid.operators.vector_tiles import STRIP, links_within
-from metrogrid.runtime import cut_lineage, stored
+from metrogrid.runtime import bounded_broadcast, cut_lineage, stored
 
 EUCLIDEAN = "euclidean"
 MANHATTAN = "manhattan"
@@ -132,6 +132,11 @@ def _node(ci: Column, cj: Column) -> Column:
     return (ci + F.lit(1 << 30)) * F.lit(1 << 31) + (cj + F.lit(1 << 30))
 
 
+def _in_cells(df: DataFrame, cells: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of ``df`` in the listed cells.  Where these are few, ``df`` stays in place."""
+    return df.join(bounded_broadcast(cut_lineage(cells.select(*keys).distinct())), keys, "left_semi")
+
+
 def dbscan_2d(points: DataFrame, eps: float, min_points: int, x: str = "x",
               y: str = "y", metric: str = EUCLIDEAN, borders_noise: bool = False
               ) -> DataFrame:
@@ -150,17 +155,23 @@ def dbscan_2d(points: DataFrame, eps: float, min_points: int, x: str = "x",
                          F.col(y).cast("double").alias("y")).where(
         F.col("x").isNotNull() & F.col("y").isNotNull()
         & (F.abs("x") < float("inf")) & (F.abs("y") < float("inf")))
-    pos = base.groupBy("x", "y").agg(F.count(F.lit(1)).alias("w"))
-    pos = pos.withColumns({"i": F.floor(F.col("x") / g), "j": F.floor(F.col("y") / g)})
-    pos = pos.withColumns({"ci": F.floor(F.col("i") / _SUB), "cj": F.floor(F.col("j") / _SUB)})
-    pos = cut_lineage(pos.withColumn("node", _node(F.col("ci"), F.col("cj"))))
+
+    def placed(df: DataFrame) -> DataFrame:
+        df = df.withColumns({"i": F.floor(F.col("x") / g), "j": F.floor(F.col("y") / g)})
+        df = df.withColumns({"ci": F.floor(F.col("i") / _SUB), "cj": F.floor(F.col("j") / _SUB)})
+        return df.withColumn("node", _node(F.col("ci"), F.col("cj")))
+
+    # Only positions are stored; their cells are worked out anew at each reading.
+    # Cells are few beside positions, so positions are not moved to meet them.
+    pos = placed(stored(base.groupBy("x", "y").agg(F.count(F.lit(1)).alias("w")), "positions"))
 
     cell_offs = _cell_offsets(s, eps, metric)
     cell_w = cut_lineage(pos.groupBy("node", "ci", "cj").agg(F.sum("w").alias("cw")))
     sub_w = cut_lineage(pos.groupBy("i", "j").agg(F.sum("w").alias("sw")))
     # Upper bound on any neighbour count: all points of the cells within reach.
     upper = _near_cells(cell_w, cell_offs, "cw")
-    pos = pos.join(cell_w.select("node", "cw"), "node").join(upper, ["ci", "cj"], "left")
+    known = cut_lineage(cell_w.join(upper, ["ci", "cj"], "left").select("node", "cw", "upper"))
+    pos = pos.join(bounded_broadcast(known), "node")
 
     # -- core points ------------------------------------------------------
     sparse = pos.where((F.col("cw") < min_points) & (F.col("upper") >= min_points)) \
@@ -176,16 +187,15 @@ def dbscan_2d(points: DataFrame, eps: float, min_points: int, x: str = "x",
     q = pos.select(F.col("x").alias("qx"), F.col("y").alias("qy"),
                    F.col("i").alias("ti"), F.col("j").alias("tj"), F.col("w").alias("qw"))
     d = _metric(F.abs(F.col("x") - F.col("qx")), F.abs(F.col("y") - F.col("qy")), metric)
-    part = edge.join(q, ["ti", "tj"]).where(d <= eps).groupBy("x", "y").agg(
+    part = edge.join(_in_cells(q, edge, ["ti", "tj"]), ["ti", "tj"]).where(d <= eps).groupBy("x", "y").agg(
         F.sum("qw").alias("n2"))
     counts = sparse.select("x", "y").join(whole, ["x", "y"], "left").join(
         part, ["x", "y"], "left").select(
         "x", "y", (F.coalesce("n1", F.lit(0)) + F.coalesce("n2", F.lit(0))).alias("n"))
-    sparse_core = counts.where(F.col("n") >= min_points).select("x", "y")
-    labelled = pos.join(sparse_core.withColumn("_sc", F.lit(True)), ["x", "y"], "left")
-    labelled = cut_lineage(labelled.withColumn(
-        "core", (F.col("cw") >= min_points) | F.coalesce(F.col("_sc"), F.lit(False))
-    ).drop("_sc"))
+    sparse_core = cut_lineage(counts.where(F.col("n") >= min_points).select("x", "y", F.lit(True).alias("_sc")))
+    labelled = pos.join(bounded_broadcast(sparse_core), ["x", "y"], "left")
+    labelled = placed(stored(labelled.select("x", "y", "w", (
+        (F.col("cw") >= min_points) | F.coalesce(F.col("_sc"), F.lit(False))).alias("core")), "core-positions"))
 
     core = labelled.where("core").select("x", "y", "i", "j", "node")
     core_sub = cut_lineage(core.select("i", "j", "node").distinct())
@@ -205,18 +215,18 @@ def dbscan_2d(points: DataFrame, eps: float, min_points: int, x: str = "x",
                                                      F.col("node_b").alias("dst")).distinct()
     nodes = core_sub.select(F.col("node").alias("id")).distinct()
     groups = cut_lineage(connected_components(nodes, sure))
-    open_pairs = (
+    open_pairs = cut_lineage(
         pairs.where(F.col("_dmax") > eps)
         .join(groups.select(F.col("id").alias("node"), F.col("component").alias("src")), "node")
         .join(groups.select(F.col("id").alias("node_b"), F.col("component").alias("dst")),
               "node_b")
-        .where(F.col("src") != F.col("dst")))
+        .where(F.col("src") != F.col("dst")).select("src", "dst", "i", "j", "ti", "tj"))
     ca = core.select(F.col("x").alias("ax"), F.col("y").alias("ay"), "i", "j")
     cb = core.select(F.col("x").alias("bx"), F.col("y").alias("by"),
                      F.col("i").alias("ti"), F.col("j").alias("tj"))
     dd = _metric(F.abs(F.col("ax") - F.col("bx")), F.abs(F.col("ay") - F.col("by")), metric)
-    found = (open_pairs.select("src", "dst", "i", "j", "ti", "tj")
-             .join(ca, ["i", "j"]).join(cb, ["ti", "tj"]).where(dd <= eps)
+    found = (open_pairs.join(_in_cells(ca, open_pairs, ["i", "j"]), ["i", "j"])
+             .join(_in_cells(cb, open_pairs, ["ti", "tj"]), ["ti", "tj"]).where(dd <= eps)
              .select("src", "dst").distinct())
     merged = connected_components(groups.select(F.col("component").alias("id")).distinct(), found)
     comp = cut_lineage(
@@ -224,7 +234,7 @@ def dbscan_2d(points: DataFrame, eps: float, min_points: int, x: str = "x",
         .join(merged.withColumnRenamed("id", "_group"), "_group").select("id", "component"))
 
     # -- numbering: by the smallest core point of each cluster ---------------
-    first = core.join(comp.select(F.col("id").alias("node"), "component"), "node") \
+    first = core.join(bounded_broadcast(comp.select(F.col("id").alias("node"), "component")), "node") \
         .groupBy("component").agg(F.min(F.struct("x", "y")).alias("_m"))
     numbered = first.withColumn(
         "cluster_id",
@@ -233,7 +243,7 @@ def dbscan_2d(points: DataFrame, eps: float, min_points: int, x: str = "x",
                                          "component")
                                .select(F.col("id").alias("node"), "cluster_id"))
 
-    core_lab = labelled.where("core").join(node_cluster, "node").select(
+    core_lab = labelled.where("core").join(bounded_broadcast(node_cluster), "node").select(
         "x", "y", F.col("w").alias("points"), F.lit("core").alias("role"), "cluster_id")
     noncore = labelled.where(~F.col("core")).select("x", "y", "w", "i", "j", "ci", "cj")
     if borders_noise:
@@ -247,7 +257,7 @@ def dbscan_2d(points: DataFrame, eps: float, min_points: int, x: str = "x",
         # Only cells with a core cell in reach can hold border points.
         core_cells = labelled.where("core").select("ci", "cj").distinct()
         near_core = _near_cells(core_cells, cell_offs, None)
-        candidates = noncore.join(near_core, ["ci", "cj"], "left_semi")
+        candidates = _in_cells(noncore, near_core, ["ci", "cj"])
         probe = _explode(candidates.select("x", "y", "i", "j"), offs).join(csub, ["ti", "tj"])
         dmin, dmax = _point_rect(F.col("x"), F.col("y"), F.col("ti"), F.col("tj"), g, metric)
         probe = probe.withColumns({"_dmin": dmin, "_dmax": dmax})
@@ -255,8 +265,8 @@ def dbscan_2d(points: DataFrame, eps: float, min_points: int, x: str = "x",
         cpts = core.select(F.col("x").alias("qx"), F.col("y").alias("qy"),
                            F.col("i").alias("ti"), F.col("j").alias("tj"))
         d = _metric(F.abs(F.col("x") - F.col("qx")), F.abs(F.col("y") - F.col("qy")), metric)
-        edge_b = probe.where((F.col("_dmax") > eps) & (F.col("_dmin") <= eps)) \
-            .join(cpts, ["ti", "tj"]).where(d <= eps).select("x", "y", "cluster_id")
+        edge_b = probe.where((F.col("_dmax") > eps) & (F.col("_dmin") <= eps))
+        edge_b = edge_b.join(_in_cells(cpts, edge_b, ["ti", "tj"]), ["ti", "tj"]).where(d <= eps).select("x", "y", "cluster_id")
         border = sure_b.unionByName(edge_b).groupBy("x", "y").agg(
             F.min("cluster_id").alias("cluster_id"))
         rest = noncore.join(border, ["x", "y"], "left").select(

@@ -24,6 +24,14 @@ def test_filters_on_transitions_do_not_repeat_cell_arithmetic(spark):
     assert [r["hour"] for r in stays.collect()] == [0]
 
 
+def test_clustered_positions_are_not_shuffled_to_meet_their_cells(spark):
+    rows = [(i * 0.1, 0.0) for i in range(30)] + [(50.0, 50.0)]
+    labels = db.dbscan_2d(spark.createDataFrame(rows, "x double, y double"), 1.0, 3, metric=db.MANHATTAN)
+    assert "hashpartitioning(node" not in _plan(labels)
+    assert {(r["role"], r["cluster_id"]): r["count"] for r in labels.groupBy("role", "cluster_id").count().collect()} == {
+        ("core", 1): 30, ("noise", 0): 1}
+
+
 def test_single_points_repeat_each_position_as_often_as_it_was_seen(spark):
     seen = spark.createDataFrame([(1, 1), (2, 65_536), (3, 65_537), (4, 200_000)], "cluster_id int, points long")
     single = db.single_points(seen)
