@@ -4,7 +4,8 @@ A quadtree over a sample of entries and queries cuts the plane into tiles, small
 where points are dense.  For each tile, the counts and bounding boxes of the
 entries in all tiles prove a distance within which every position of the tile
 has its ``k`` nearest entries, so it is compared with the few tiles in reach and
-no others.
+no others.  The entries in reach of a tile form lists, and each position picks its
+nearest from them where it lies.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metrogrid.operators.spatial import finite
@@ -24,6 +25,9 @@ SAMPLE = 100_000
 #: A tile splits above this many entries, or this share of all sampled points.
 TILE_ENTRIES = 8
 TILE_SHARE = 1 / 4096
+#: Entries in one list that a query is compared with, and lists that a join may broadcast.
+LIST_ENTRIES = 1_000
+MOST_LISTS = 20_000
 _DEPTH = 20
 _SLACK = 1 + 1e-9
 
@@ -92,7 +96,7 @@ def tiles_in_reach(boxes: np.ndarray, entries: np.ndarray, counts: np.ndarray, k
 
 def knn_join(queries: DataFrame, entries: DataFrame, k: int, qx: str = "lon",
              qy: str = "lat", ex: str = "ex", ey: str = "ey", eid: str = "entry_id",
-             sample: int = SAMPLE) -> DataFrame:
+             sample: int = SAMPLE, longest_list: int = LIST_ENTRIES) -> DataFrame:
     """The ``k`` nearest entries to each distinct query point, nearest first.
 
     Returns the query columns plus ``rank, {eid}, distance`` (planar), ties
@@ -103,8 +107,10 @@ def knn_join(queries: DataFrame, entries: DataFrame, k: int, qx: str = "lon",
     from everything but one dense spot meets all of that spot.
     """
     share_package(queries.sparkSession)
+    # Equal positions meet before they are made distinct: few repeat within one task, which
+    # would only hold all of its positions in memory.
     q = stored(queries.select(F.col(qx).cast("double").alias("qx"), F.col(qy).cast("double").alias("qy")).where(
-        finite(F.col("qx"), F.col("qy"))).distinct(), "query-points")
+        finite(F.col("qx"), F.col("qy"))).repartition("qx", "qy").distinct(), "query-points")
     # Of entries at one position, only the first k ids can be among the nearest.
     same = Window.partitionBy("ex", "ey").orderBy("id")
     e = stored(entries.select(
@@ -144,9 +150,21 @@ def knn_join(queries: DataFrame, entries: DataFrame, k: int, qx: str = "lon",
             yield pd.DataFrame({"tile": np.repeat(ids, [len(x) for x in near]),
                                 "near": np.concatenate(near) if near else []})
 
-    pairs = stored(q.sparkSession.range(len(boxes)).mapInPandas(reach, "tile long, near long"), "tile-pairs")
-    found = q.withColumn("tile", tile_of("qx", "qy")).join(bounded_broadcast(pairs), "tile").join(
-        bounded_broadcast(placed), "near").withColumn(
-        "distance", F.sqrt(F.pow(F.col("qx") - F.col("ex"), 2) + F.pow(F.col("qy") - F.col("ey"), 2)))
-    nearest = Window.partitionBy("qx", "qy").orderBy("distance", "id")
-    return found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k).select(*columns)
+    pairs = q.sparkSession.range(len(boxes)).mapInPandas(reach, "tile long, near long")
+    # The entries in reach of each tile, in lists of bounded length.
+    part = F.floor((F.row_number().over(Window.partitionBy("tile").orderBy("near")) - 1) / F.lit(longest_list))
+    lists = stored(pairs.join(placed, "near").withColumn("part", part).groupBy("tile", "part").agg(
+        F.collect_list(F.struct("ex", "ey", "id")).alias("held")), "entries-in-reach")
+
+    def nearest(found: Column) -> Column:
+        return F.array(F.array_min(found)) if k == 1 else F.slice(F.array_sort(found), 1, k)
+
+    # A query picks from a list in place; only the picks from several lists meet.
+    found = q.withColumn("tile", tile_of("qx", "qy")).join(bounded_broadcast(lists, MOST_LISTS), "tile").select(
+        "qx", "qy", nearest(F.transform("held", lambda at: F.struct(
+            F.sqrt(F.pow(F.col("qx") - at["ex"], 2) + F.pow(F.col("qy") - at["ey"], 2)).alias("distance"),
+            at["id"].alias("id")))).alias("found"))
+    if not lists.where("part > 0").isEmpty():
+        found = found.groupBy("qx", "qy").agg(nearest(F.flatten(F.collect_list("found"))).alias("found"))
+    return found.select("qx", "qy", F.posexplode("found").alias("n", "at")).select(
+        "qx", "qy", (F.col("n") + 1).alias("rank"), "at.id", "at.distance").select(*columns)

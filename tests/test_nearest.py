@@ -33,6 +33,19 @@ def test_nearest_entries_equal_brute_force(spark, k, sample):
         assert sorted(rows) == [(n, *r) for n, r in enumerate(near, 1)]
 
 
+@pytest.mark.parametrize("k", [1, 4])
+def test_queries_stay_in_place_unless_a_list_of_entries_is_full(spark, k):
+    rng = random.Random(k)
+    queries = spark.createDataFrame(clustered(rng, 60), "lon double, lat double")
+    entries = spark.createDataFrame([(*p, f"s{i:03d}") for i, p in enumerate(clustered(rng, 300))],
+                                    "ex double, ey double, entry_id string")
+    whole, parts = knn_join(queries, entries, k), knn_join(queries, entries, k, longest_list=3)
+    plan = whole._jdf.queryExecution().optimizedPlan().toString()
+    assert not [step for step in ("Window", "Sort", "Aggregate") if step in plan]
+    assert "Aggregate" in parts._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(whole.collect()) == sorted(parts.collect())
+
+
 def test_few_or_no_entries(spark):
     queries = spark.createDataFrame([(0.0, 0.0), (1.0, 1.0)], "lon double, lat double")
     entries = spark.createDataFrame([(0.0, 1.0, "a"), (3.0, 0.0, "b")], "ex double, ey double, entry_id string")
