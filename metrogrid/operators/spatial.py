@@ -11,12 +11,18 @@ from __future__ import annotations
 
 import math
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metrogrid.runtime import bounded_broadcast
+from metrogrid.operators.near_counts import weights_within
+from metrogrid.runtime import bounded_broadcast, cut_lineage, share_package, stored
 
 _WIDEN = 1.0 + 1e-9
+#: Neighbours are counted in blocks of this many search distances a side, and of at
+#: most this many positions.
+BLOCK_SIDE = 32
+BLOCK_POSITIONS = 250_000
 
 
 def finite(*cols: Column) -> Column:
@@ -47,24 +53,20 @@ def splitting_axes(vectors: DataFrame, features: str, side: float, n_axes: int)
     return sorted(r["axis"] for r in best.collect()) or [0]
 
 
-def eps_neighbor_pairs(points: DataFrame, eps: float, x: str = "lon", y: str = "lat",
-                       carry: str | None = None) -> DataFrame:
+def eps_neighbor_pairs(points: DataFrame, eps: float, x: str = "lon", y: str = "lat"
+                       ) -> DataFrame:
     """Unordered pairs of different positions at Euclidean distance ``<= eps``.
 
     ``points`` holds distinct positions.  Returns ``{x}_a, {y}_a, {x}_b, {y}_b,
-    distance`` with ``(x_a, y_a)`` lexicographically smaller than ``(x_b, y_b)``,
-    and both positions' values of the column ``carry``, if one is named.
+    distance`` with ``(x_a, y_a)`` lexicographically smaller than ``(x_b, y_b)``.
     """
     s = float(eps) * _WIDEN
-    more = [f"{carry}_a", f"{carry}_b"] if carry else []
-    pts = points.select(F.col(x).alias("xa"), F.col(y).alias("ya"),
-                        *[F.col(carry).alias(c) for c in more[:1]]).where(
+    pts = points.select(F.col(x).alias("xa"), F.col(y).alias("ya")).where(
         finite(F.col("xa"), F.col("ya")))
     a = pts.withColumns({"_tx": F.floor(F.col("xa") / s), "_ty": F.floor(F.col("ya") / s)})
     # The second position of a pair is never in a tile further west than the first.
     b = _explode_offsets(
-        pts.select(F.col("xa").alias("xb"), F.col("ya").alias("yb"),
-                   *[F.col(more[0]).alias(c) for c in more[1:]])
+        pts.select(F.col("xa").alias("xb"), F.col("ya").alias("yb"))
         .withColumns({"_tx": F.floor(F.col("xb") / s), "_ty": F.floor(F.col("yb") / s)}),
         "_tx", "_ty", [(i, j) for i in (-1, 0) for j in (-1, 0, 1)])
     pairs = a.join(b, ["_tx", "_ty"], "inner")
@@ -75,30 +77,57 @@ def eps_neighbor_pairs(points: DataFrame, eps: float, x: str = "lon", y: str = "
         F.col("distance") <= F.lit(float(eps))
     ).select(
         F.col("xa").alias(f"{x}_a"), F.col("ya").alias(f"{y}_a"),
-        F.col("xb").alias(f"{x}_b"), F.col("yb").alias(f"{y}_b"), "distance", *more,
+        F.col("xb").alias(f"{x}_b"), F.col("yb").alias(f"{y}_b"), "distance",
     )
 
 
-def neighbor_counts(points: DataFrame, eps: float, x: str = "lon", y: str = "lat"
-                    ) -> DataFrame:
+def neighbor_counts(points: DataFrame, eps: float, x: str = "lon", y: str = "lat",
+                    most: int = BLOCK_POSITIONS) -> DataFrame:
     """For each distinct position: ``points`` there and ``neighbors`` = points
     within ``eps`` (Euclidean), those at the same position included.
 
-    Equal positions are collapsed into weights first, so a crowded spot costs
-    one row, not a quadratic number of pairs.
+    Equal positions are collapsed into weights first.  Pairs are never listed: the
+    plane is cut into blocks, and each block is counted together with a rim of
+    width ``eps``.  A block of more than ``most`` positions is cut into parts, and
+    each part is counted against each.
     """
-    w = points.groupBy(x, y).agg(F.count(F.lit(1)).alias("points"))
-    pairs = eps_neighbor_pairs(w, eps, x, y, carry="points")
-    both = pairs.select(F.inline(F.array(
-        F.struct(F.col(f"{x}_a").alias(x), F.col(f"{y}_a").alias(y), F.col("points_b").alias("n")),
-        F.struct(F.col(f"{x}_b").alias(x), F.col(f"{y}_b").alias(y), F.col("points_a").alias("n")),
-    )))
-    extra = both.groupBy(x, y).agg(F.sum("n").alias("extra"))
-    return w.join(extra, [x, y], "left").select(
-        x, y, "points",
-        (F.col("points") + F.coalesce(F.col("extra"), F.lit(0))).cast("long")
-        .alias("neighbors"),
-    )
+    eps = float(eps)
+    share_package(points.sparkSession)
+    pos = stored(points.groupBy(F.col(x).alias("x"), F.col(y).alias("y")).agg(
+        F.count(F.lit(1)).alias("points")), "positions")
+    side, rim = F.lit(BLOCK_SIDE * eps), F.lit(eps * (1 + 1e-6))
+
+    def blocks(c: str) -> Column:
+        return F.explode(F.sequence(F.floor((F.col(c) - rim) / side), F.floor((F.col(c) + rim) / side)))
+
+    placed = pos.where(finite(F.col("x"), F.col("y"))).withColumn("bx", blocks("x")).withColumn("by", blocks("y"))
+    full = placed.groupBy("bx", "by").agg(F.ceil(F.count(F.lit(1)) / F.lit(most)).alias("parts")).where("parts > 1")
+    home = (F.floor(F.col("x") / side) == F.col("bx")) & (F.floor(F.col("y") / side) == F.col("by"))
+    placed = placed.join(bounded_broadcast(cut_lineage(full)), ["bx", "by"], "left").withColumns({
+        "home": home, "parts": F.coalesce("parts", F.lit(1))})
+    part = F.pmod(F.xxhash64("x", "y"), F.col("parts"))
+    # A position is counted by every part of its block, and its own part asks every part.
+    placed = placed.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    same = F.col("part") == F.col("other")
+    roles = placed.select("bx", "by", "x", "y", "points", F.inline(F.array(
+        F.struct(F.col("other").alias("asking"), F.col("part").alias("counted"), (F.col("home") & same).alias("asks"),
+                 F.lit(True).alias("counts")),
+        F.struct(F.col("part").alias("asking"), F.col("other").alias("counted"), (F.col("home") & ~same).alias("asks"),
+                 F.lit(False).alias("counts"))))).where("asks or counts")
+
+    def count(block: pd.DataFrame) -> pd.DataFrame:
+        asks, counts = block[block["asks"]], block[block["counts"]]
+        found = weights_within(asks[["x", "y"]].to_numpy(), counts[["x", "y"]].to_numpy(),
+                               counts["points"].to_numpy(), eps)
+        return asks[["x", "y", "points"]].assign(neighbors=found)
+
+    counted = roles.groupBy("bx", "by", "asking", "counted").applyInPandas(
+        count, "x double, y double, points long, neighbors long")
+    # Positions without finite coordinates have no neighbours but themselves.
+    apart = pos.where(~finite(F.col("x"), F.col("y"))).withColumn("neighbors", F.col("points"))
+    return counted.unionByName(apart).groupBy("x", "y").agg(
+        F.first("points").alias("points"), F.sum("neighbors").alias("neighbors")).select(
+        F.col("x").alias(x), F.col("y").alias(y), "points", "neighbors")
 
 
 # -- histograms, extents, tiles ----------------------------------------------

@@ -13,7 +13,7 @@ from metrogrid.sources.gazetteer import resolved_stations
 from metrogrid.sources.profiles import profile_fields
 from metrogrid.sources.segments import current_segments, merge_segments
 from metrogrid.sources.stores import upsert_by_key
-from metrogrid.runtime import output_dir
+from metrogrid.runtime import cut_lineage, output_dir
 from metrogrid.sources.tables import read_table
 from metrogrid.sources.track_lines import hour_positions, line_ping_counts, track_pings
 
@@ -52,6 +52,8 @@ def neighbor_count_histogram_job(spark: SparkSession, base_dir: str, eps: float
                                  buckets: int = 16) -> DataFrame:
     """Histogram of noon neighbour counts, one value per ping."""
     nc = sp.neighbor_counts(_noon_pings(spark, base_dir), eps)
+    # The histogram reads its values twice, and few differ.
+    nc = cut_lineage(nc.groupBy("neighbors").agg(F.sum("points").alias("points")))
     return sp.equal_width_histogram(nc, buckets, value="neighbors", weight="points")
 
 

@@ -107,6 +107,18 @@ def test_eps_pairs_and_neighbor_counts(spark):
         assert nc[p] == (pts.count(p), n)
 
 
+def test_neighbors_in_a_crowded_spot_are_counted_without_listing_pairs(spark):
+    rnd = random.Random(5)
+    pts = list({(round(rnd.gauss(121.4, 0.004), 5), round(rnd.gauss(31.2, 0.004), 5)) for _ in range(1500)})
+    df = spark.createDataFrame([*pts, *pts[:20], (None, 31.0), (math.inf, 31.0)], "lon double, lat double")
+    want = {(a, b): sum(1 + (i < 20) for i, (c, d) in enumerate(pts) if math.sqrt((a - c) ** 2 + (b - d) ** 2) <= 0.002)
+            for a, b in pts} | {(None, 31.0): 1, (math.inf, 31.0): 1}
+    for most in (1_000_000, 200):
+        found = sp.neighbor_counts(df, 0.002, most=most)
+        assert {(r.lon, r.lat): r.neighbors for r in found.collect()} == want
+        assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString().replace("Join LeftOuter", "")
+
+
 def test_boxes(spark):
     boxes = spark.createDataFrame([("q", 0.0, 2.0, 0.0, 2.0)],
                                   "site string, xmin double, xmax double, ymin double, ymax double")
