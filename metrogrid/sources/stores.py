@@ -10,11 +10,17 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metrogrid.runtime import scratch_path
 from metrogrid.runtime import stored as stored_apart
 
 #: Buckets of a new key store.  An existing store keeps the number it was made with.
 KEY_BUCKETS = 32
 
+#: Lines that agree in this many first characters are sorted by one task.
+SHARED_START = 10
+#: Parquet settings that store each text as its difference from the one before.
+SORTED_TEXT = {"compression": "zstd", "parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
+
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at ``path``, or None if there is no data; other errors are raised."""
@@ -126,11 +132,17 @@ def begins_with_literal(c: Column, pattern: str) -> Column:
 def write_lines(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write a one-column string DataFrame as text lines.
 
-    ``single_file`` repartitions (not coalesces) to one task only for the
-    write, so the upstream work stays parallel.
+    With ``single_file``, one task writes all lines, in no fixed order.  Other tasks
+    sort them first and store them by what differs from the line before, so that this
+    one task has little to read.
     """
-    out = df.repartition(1) if single_file else df
-    out.write.mode("overwrite").text(path)
+    if single_file:
+        held = scratch_path(df.sparkSession, "lines")
+        df = df.toDF("value")
+        (df.repartition(F.substring("value", 1, SHARED_START)).sortWithinPartitions("value")
+         .write.options(**SORTED_TEXT).parquet(held))
+        df = df.sparkSession.read.schema(df.schema).parquet(held).coalesce(1)
+    df.write.mode("overwrite").text(path)
 
 
 def write_csv_lines(df: DataFrame, path: str, columns: list[str],

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from metrogrid.plans import card_jobs, spatial_jobs
-from metrogrid.sources.stores import begins_with_literal, read_key_store, upsert_by_key, write_partitions
+from metrogrid.sources.stores import begins_with_literal, read_key_store, upsert_by_key, write_lines, write_partitions
 from metrogrid.sources.tables import read_table
 from metrogrid.sources.track_lines import parse_track_lines, track_pings
 
@@ -71,6 +71,19 @@ def test_scans_by_pattern_and_prefix_agree_on_stored_points(spark, small, out_di
     assert sorted(r.point_key for r in found.collect()) == sorted(r.point_key for r in want.collect())
 
 
+def test_the_task_that_writes_one_file_reads_little(spark, out_dir):
+    n = F.col("id")
+    lines = spark.range(60_000).select(F.concat_ws(
+        ",", (121 + n * 7919 % 40 / 1e6).cast("string"), F.round(31 + n * 104_729 % 60_000 / 1e6, 6).cast("string")))
+    lines = lines.unionAll(lines.limit(50))
+    kept = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = parquet_files(kept)
+    write_lines(lines, f"{out_dir}/lines", single_file=True)
+    text, = Path(out_dir).rglob("*.txt")
+    assert sorted(text.read_text().splitlines()) == sorted(r[0] for r in lines.collect())
+    assert 0 < sum(f.stat().st_size for f in parquet_files(kept) - before) < text.stat().st_size / 5
+
+
 def test_strict_parsing_stops_at_a_bad_slot(spark):
     # Made-up lines: a gap is no fault, half a pair is one; a rejected line never stops a job.
     good, bad = "20160301,a,121.5,31.2,,,121.5,31.2", "20160301,b,121.5,,121.5,31.2"
